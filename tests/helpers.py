@@ -29,3 +29,9 @@ def messages(spark, rows):
 
 def by_key(df, key):
     return {r[key]: r.asDict() for r in df.collect()}
+
+
+def same_rows(a, b):
+    """Equal as multisets of rows (column order taken from ``a``)."""
+    b = b.select(a.columns)
+    return a.count() == b.count() and a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
