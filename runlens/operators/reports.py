@@ -11,9 +11,9 @@ from runlens.operators.star import success_rate
 # Ingestion latency above this many seconds counts as late.
 LATE_AFTER_SECONDS = 3600
 # Relative accuracy of the approximate distinct count of runs.
-DISTINCT_RSD = 0.02
+DISTINCT_RSD = 0.01
 # Accuracy parameter of approximate percentiles (relative rank error 1 / accuracy).
-PERCENTILE_ACCURACY = 10_000
+PERCENTILE_ACCURACY = 1_000
 
 
 def pl_health_report(pipeline_runs: DataFrame) -> DataFrame:
@@ -75,7 +75,7 @@ def latency_by_hour(events: DataFrame) -> DataFrame:
 
 def approx_latency_quantiles(events: DataFrame) -> DataFrame:
     """Per source: exact count and approximate median, 90th and 99th percentile of the
-    ingestion latency (each a value of the group, rank error about 1 / 10,000)."""
+    ingestion latency (each a value of the group, rank error at most n / 1,000)."""
     rows = events.where(F.col("IngestionLatencySec").isNotNull())
     q = F.percentile_approx("IngestionLatencySec", [0.5, 0.9, 0.99], PERCENTILE_ACCURACY)
     return rows.groupBy("Source").agg(F.count(F.lit(1)).alias("n"), q.alias("_q")).select(

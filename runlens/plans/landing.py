@@ -10,6 +10,55 @@ from runlens.operators import normalize as ops
 from runlens.plans import common
 from runlens.session import work_dir
 from runlens.sources import tables
+from runlens.plans.reference_sql import EVENT_ROWS, first_scalar
+
+# Reference SQL (DuckDB, over the tables by name) of what some jobs return.
+LANDING_ROWS_SQL = """
+SELECT id, ingest_utc, source, category, event_time_utc, resource_id, operation_name, level,
+       status, duration_ms, payload_json
+FROM raw_diagnostics
+"""
+
+RETAINED_ROWS_SQL = """
+SELECT id, ingest_utc, event_time_utc, category, payload_json
+FROM raw_diagnostics
+WHERE event_time_utc IS NULL OR event_time_utc >= TIMESTAMP '2026-03-24 00:00:00'
+"""
+
+ACTIVITY_LANDING_ROWS_SQL = """
+SELECT id, category, payload_json FROM raw_diagnostics
+WHERE lower(rtrim(category)) = 'activityruns'
+"""
+
+EVENT_SOURCE_SQL = """
+SELECT id AS RawId, coalesce(source, 'adf') AS Source FROM raw_diagnostics
+WHERE lower(rtrim(category)) IN ('activityruns', 'pipelineruns')
+"""
+
+EVENT_STATUS_SQL = f"""
+WITH {EVENT_ROWS}
+SELECT RawId, coalesce({first_scalar('status', 'Status')}, status) AS Status FROM events_j
+"""
+
+PIPELINE_RUN_IDS_SQL = f"""
+WITH {EVENT_ROWS}
+SELECT RawId,
+       {first_scalar('runId', 'RunId', 'pipelineRunId', 'PipelineRunId', 'correlationId',
+                     'CorrelationId')} AS RunId,
+       {first_scalar('pipelineName', 'PipelineName')} AS PipelineName
+FROM events_j WHERE NOT is_act
+"""
+
+ACTIVITY_IDS_SQL = f"""
+WITH {EVENT_ROWS}
+SELECT RawId,
+       {first_scalar('activityName', 'ActivityName')} AS ActivityName,
+       {first_scalar('activityType', 'ActivityType')} AS ActivityType,
+       {first_scalar('activityRunId', 'ActivityRunId')} AS ActivityRunId,
+       {first_scalar('pipelineName', 'PipelineName')} AS PipelineName,
+       {first_scalar('pipelineRunId', 'PipelineRunId', 'correlationId', 'CorrelationId')} AS PipelineRunId
+FROM events_j WHERE is_act
+"""
 
 
 def read_table(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -16,8 +16,121 @@ from runlens.plans.landing import read_events, write_events
 from runlens.session import work_dir
 from runlens.sources import tables
 
+from runlens.plans.reference_sql import EVENT_ROWS, first_scalar, keyed_load
+from runlens.plans.reference_sql import resource_attributes as resource_attributes_sql
+
 TODAY = "2026-04-01"
 
+# Reference SQL (DuckDB, over the tables by name) of what some jobs return.
+_EVENT_STATUS = f"coalesce({first_scalar('status', 'Status')}, status)"
+_ENTITY_NAME = (f"CASE WHEN is_act THEN {first_scalar('activityName', 'ActivityName')} "
+                f"ELSE {first_scalar('pipelineName', 'PipelineName')} END")
+_ENTITY_TYPE = "CASE WHEN is_act THEN 'activity_run' ELSE 'pipeline_run' END"
+
+EVENT_COUNT_SQL = f"""
+WITH {EVENT_ROWS}
+SELECT count(*) AS events FROM events_j
+"""
+
+_FAILED_EVENTS = f"""
+WITH {EVENT_ROWS},
+st AS (SELECT {_EVENT_STATUS} AS Status FROM events_j),
+failed_members AS (
+    SELECT lower(rtrim(Status)) AS k FROM dim_status
+    WHERE lower(rtrim(Status)) IN ('failed', 'error')
+)"""
+
+FAILURE_COUNT_SQL = f"""{_FAILED_EVENTS}
+SELECT count(*) FILTER (WHERE lower(rtrim(Status)) IN (SELECT k FROM failed_members)) AS failures
+FROM st
+"""
+
+SUCCESS_RATE_SQL = f"""{_FAILED_EVENTS},
+c AS (
+    SELECT count(*) AS e,
+           count(*) FILTER (WHERE lower(rtrim(Status)) IN (SELECT k FROM failed_members)) AS f
+    FROM st
+)
+SELECT CASE WHEN e = 0 THEN 0.0 ELSE (e - f) / e::DOUBLE END AS success_rate FROM c
+"""
+
+NEW_STATUSES_SQL = f"""
+WITH {EVENT_ROWS},
+st AS (SELECT {_EVENT_STATUS} AS Status FROM events_j)
+SELECT min(Status) AS Status FROM st
+WHERE Status IS NOT NULL
+  AND lower(rtrim(Status)) NOT IN (SELECT lower(rtrim(Status)) FROM dim_status)
+GROUP BY lower(rtrim(Status))
+"""
+
+ENTITY_MEMBERS_SQL = f"""
+WITH {EVENT_ROWS},
+pairs AS (SELECT {_ENTITY_TYPE} AS EntityType, {_ENTITY_NAME} AS EntityName FROM events_j)
+SELECT min({{'t': EntityType, 'n': EntityName}}).t AS EntityType,
+       min({{'t': EntityType, 'n': EntityName}}).n AS EntityName
+FROM pairs WHERE EntityType IS NOT NULL AND EntityName IS NOT NULL
+GROUP BY lower(rtrim(EntityType)), lower(rtrim(EntityName))
+"""
+
+NEW_ENTITY_KEYS_SQL = f"""
+WITH {EVENT_ROWS},
+pairs AS (SELECT {_ENTITY_TYPE} AS EntityType, {_ENTITY_NAME} AS EntityName FROM events_j),
+m AS (
+    SELECT lower(rtrim(EntityType)) AS k1, lower(rtrim(EntityName)) AS k2,
+           min({{'t': EntityType, 'n': EntityName}}) AS s
+    FROM pairs WHERE EntityType IS NOT NULL AND EntityName IS NOT NULL GROUP BY 1, 2
+),
+fresh AS (
+    SELECT * FROM m WHERE NOT EXISTS (
+        SELECT 1 FROM dim_entity d
+        WHERE lower(rtrim(d.EntityType)) = m.k1 AND lower(rtrim(d.EntityName)) = m.k2)
+),
+top AS (SELECT coalesce(max(EntityKey), 0) AS mx FROM dim_entity)
+SELECT CAST(top.mx + row_number() OVER (ORDER BY k1, k2) AS INTEGER) AS EntityKey,
+       s.t AS EntityType, s.n AS EntityName
+FROM fresh, top
+"""
+
+ENTITY_DIMENSION_SQL = f"""
+SELECT * FROM dim_entity
+UNION ALL
+({NEW_ENTITY_KEYS_SQL})
+"""
+
+_LANDING_EVENTS = ("SELECT * FROM raw_diagnostics "
+                   "WHERE lower(rtrim(category)) IN ('activityruns', 'pipelineruns')")
+
+CATEGORY_DIMENSION_SQL = keyed_load(
+    "dim_category", "CategoryKey", "Category",
+    f"SELECT category AS Category FROM ({_LANDING_EVENTS})")
+
+SEVERITY_DIMENSION_SQL = keyed_load(
+    "dim_severity", "SeverityKey", "Severity",
+    f"SELECT level AS Severity FROM ({_LANDING_EVENTS})")
+
+SOURCE_DIMENSION_SQL = keyed_load(
+    "dim_source", "SourceKey", "Source",
+    f"SELECT coalesce(source, 'adf') AS Source FROM ({_LANDING_EVENTS})")
+
+OPERATION_DIMENSION_SQL = keyed_load(
+    "dim_operation", "OperationKey", "OperationName",
+    f"SELECT operation_name AS OperationName FROM ({_LANDING_EVENTS})")
+
+STATUS_DIMENSION_SQL = keyed_load(
+    "dim_status", "StatusKey", "Status",
+    f"WITH {EVENT_ROWS} SELECT {_EVENT_STATUS} AS Status FROM events_j")
+
+RESOURCE_DIMENSION_SQL = keyed_load(
+    "dim_resource", "ResourceKey", "ResourceId",
+    f"SELECT resource_id AS ResourceId FROM ({_LANDING_EVENTS})",
+    extra=resource_attributes_sql("fresh.ResourceId"),
+)
+
+RESOURCE_ATTRIBUTES_SQL = f"""
+SELECT ResourceId, {resource_attributes_sql('ResourceId')}
+FROM (SELECT DISTINCT resource_id AS ResourceId FROM raw_diagnostics WHERE resource_id IS NOT NULL)
+"""
+
 
 def _events(spark: SparkSession, data_dir: str) -> DataFrame:
     common.start(spark)
