@@ -22,6 +22,17 @@ def parse_json(col: Column | str) -> Column:
     return F.try_parse_json(c)
 
 
+def parsed_column(df, text: Column, name: str = "_v"):
+    """Add ``name`` = the VARIANT parse of ``text``, computed exactly once per row.
+
+    The parse is produced by a one-element generator. The optimizer may copy a plain
+    projected expression into every filter pushed below it, which would parse the
+    payload again for each filter on a parsed field; it does not push predicates on
+    generated columns below the generator, so the parse stays single.
+    """
+    return df.select("*", F.explode(F.array(parse_json(text))).alias(name))
+
+
 def _node(v: Column, path: str) -> Column:
     return F.try_variant_get(v, path, "variant")
 

@@ -44,11 +44,18 @@ def decode_envelopes(lines: DataFrame, as_text: bool = True) -> DataFrame:
 
 
 def flatten_records(envelopes: DataFrame) -> DataFrame:
-    """One row per element of ``records`` with its 0-based ``pos``; empty arrays give none."""
+    """One row per element of ``records`` with its 0-based ``pos``; empty or missing
+    arrays give none.
+
+    The outer form plus a filter on the position keeps the optimizer from inferring a
+    non-empty-array filter below the line parse, which would parse every line twice.
+    """
     cols = [c for c in envelopes.columns if c not in ("records", "n_records")]
-    return envelopes.select(
-        *cols, F.posexplode("records").alias("pos", "record")
-    ).withColumn("pos", F.col("pos").cast("int"))
+    return (
+        envelopes.select(*cols, F.posexplode_outer("records").alias("pos", "record"))
+        .where(F.col("pos").isNotNull())
+        .withColumn("pos", F.col("pos").cast("int"))
+    )
 
 
 def provider_segment(resource_id: Column) -> Column:
@@ -116,8 +123,13 @@ def stamp_raw(
 
 
 def records_from_messages(messages: DataFrame, keep: list[str] | None = None) -> DataFrame:
-    """Distinct messages -> lines -> envelopes -> one VARIANT ``record`` per element."""
+    """Distinct messages -> lines -> envelopes -> one VARIANT ``record`` per element.
+
+    Lines without a ``records`` array need no filter here: they explode to nothing.
+    """
     from runlens.sources.messages import distinct_messages, split_lines
 
     lines = split_lines(distinct_messages(messages), keep=keep if keep is not None else [])
-    return flatten_records(decode_envelopes(lines, as_text=False))
+    arr = F.try_variant_get(parse_json(F.col("value")), "$.records", "array<variant>")
+    envelopes = lines.withColumn("records", arr).drop("value")
+    return flatten_records(envelopes)

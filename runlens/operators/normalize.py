@@ -18,6 +18,7 @@ from runlens.functions.json import (
     json_fragment,
     json_scalar,
     parse_json,
+    parsed_column,
     strict_integer,
 )
 from runlens.functions.text import fold
@@ -132,7 +133,8 @@ def event_fields(raw: DataFrame) -> DataFrame:
         F.col("status").alias("RawStatus"),
         is_act.alias("IsActivity"),
         unwrapped_payload(F.col("payload_json")).alias("PayloadJson"),
-    ).withColumn("_v", parse_json(F.col("PayloadJson")))
+    )
+    base = parsed_column(base, F.col("PayloadJson"), "_v")
 
     v = F.col("_v")
     act = F.col("IsActivity")
