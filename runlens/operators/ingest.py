@@ -13,6 +13,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from runlens.functions.cache import per_context
 from runlens.functions.json import json_scalar, parse_json, strict_integer
 from runlens.functions.time import read_utc_millis
 from runlens.operators.keys import with_dense_ids
@@ -92,10 +93,15 @@ def project_record(rec: Column) -> list[Column]:
     ]
 
 
+@per_context
+def _record_columns() -> tuple:
+    return tuple(project_record(F.col("record")))
+
+
 def project_raw(records: DataFrame, keep: list[str] | None = None) -> DataFrame:
     """Typed landing columns of each flattened VARIANT ``record``, keeping ``keep``."""
     keep = keep if keep is not None else MESSAGE_ORDER
-    return records.select(*keep, *project_record(F.col("record")))
+    return records.select(*keep, *_record_columns())
 
 
 def stamp_raw(

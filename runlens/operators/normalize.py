@@ -21,6 +21,7 @@ from runlens.functions.json import (
     parsed_column,
     strict_integer,
 )
+from runlens.functions.cache import per_context
 from runlens.functions.text import fold
 from runlens.functions.time import (
     PLACEHOLDER_END_BEFORE,
@@ -113,37 +114,15 @@ def _tags(v: Column) -> Column:
     return F.coalesce(*choices)
 
 
-def event_fields(raw: DataFrame) -> DataFrame:
-    """Every normalized field of the activity and pipeline rows of ``raw``.
-
-    ``IsActivity`` tells the kind. Activity-only fields are NULL on pipeline rows and
-    the other way round; ``PipelineRunId`` is the activity's pipeline run and ``RunId``
-    the pipeline's own run id.
-    """
-    is_act = category_is("category", ACTIVITY)
-    rows = raw.where(is_act | category_is("category", PIPELINE))
-    base = rows.select(
-        F.col("id").cast("bigint").alias("RawId"),
-        F.col("ingest_utc").alias("IngestUtc"),
-        F.coalesce(F.col("source"), F.lit(DEFAULT_SOURCE)).alias("Source"),
-        F.col("category").alias("Category"),
-        F.col("resource_id").alias("ResourceId"),
-        F.col("operation_name").alias("OperationName"),
-        F.col("level").alias("Level"),
-        F.col("status").alias("RawStatus"),
-        is_act.alias("IsActivity"),
-        unwrapped_payload(F.col("payload_json")).alias("PayloadJson"),
-    )
-    base = parsed_column(base, F.col("PayloadJson"), "_v")
-
+@per_context
+def _payload_fields() -> tuple:
+    """Columns read from the parsed payload ``_v`` (built once per Spark context)."""
     v = F.col("_v")
     act = F.col("IsActivity")
     input_text, _ = _io(v, "Input")
     output_text, output_node = _io(v, "Output")
     error_text, error_node = _io(v, "Error")
-    fields = base.select(
-        "RawId", "IngestUtc", "Source", "Category", "ResourceId", "OperationName", "Level",
-        "IsActivity", "PayloadJson",
+    return (
         F.when(act, _first_time(v, ACTIVITY_TIME_KEYS))
         .otherwise(_first_time(v, PIPELINE_TIME_KEYS)).alias("EventTimeUtc"),
         _first_time(v, ("start", "Start")).alias("StartUtc"),
@@ -167,10 +146,14 @@ def event_fields(raw: DataFrame) -> DataFrame:
         F.when(act, error_node).alias("_err"),
         _tags(v).alias("TagsJson"),
     )
+
+
+@per_context
+def _derived_fields() -> tuple:
+    """Columns derived from the payload fields (built once per Spark context)."""
     out, err = F.col("_out"), F.col("_err")
     end = F.col("EndUtc")
-    return fields.select(
-        "*",
+    return (
         F.when(F.col("EventTimeUtc").isNotNull(),
                whole_seconds_between(F.col("EventTimeUtc"), F.col("IngestUtc"))
                ).alias("IngestionLatencySec"),
@@ -182,7 +165,45 @@ def event_fields(raw: DataFrame) -> DataFrame:
         strict_integer(json_scalar(out, "$.executionDetails[0].profile.queue.duration"),
                        "int").alias("QueuingDurationSec"),
         first_scalar(err, ["$.message", "$.Message", "$.details"]).alias("ErrorMessage"),
-    ).drop("_out", "_err")
+    )
+
+
+@per_context
+def _landing_fields() -> tuple:
+    """Landing columns renamed, and the kind of each row (built once per Spark context)."""
+    return (
+        F.col("id").cast("bigint").alias("RawId"),
+        F.col("ingest_utc").alias("IngestUtc"),
+        F.coalesce(F.col("source"), F.lit(DEFAULT_SOURCE)).alias("Source"),
+        F.col("category").alias("Category"),
+        F.col("resource_id").alias("ResourceId"),
+        F.col("operation_name").alias("OperationName"),
+        F.col("level").alias("Level"),
+        F.col("status").alias("RawStatus"),
+        category_is("category", ACTIVITY).alias("IsActivity"),
+        unwrapped_payload(F.col("payload_json")).alias("PayloadJson"),
+    )
+
+
+@per_context
+def _event_rows_filter():
+    return category_is("category", ACTIVITY) | category_is("category", PIPELINE)
+
+
+def event_fields(raw: DataFrame) -> DataFrame:
+    """Every normalized field of the activity and pipeline rows of ``raw``.
+
+    ``IsActivity`` tells the kind. Activity-only fields are NULL on pipeline rows and
+    the other way round; ``PipelineRunId`` is the activity's pipeline run and ``RunId``
+    the pipeline's own run id.
+    """
+    base = raw.where(_event_rows_filter()).select(*_landing_fields())
+    base = parsed_column(base, F.col("PayloadJson"), "_v")
+    fields = base.select(
+        "RawId", "IngestUtc", "Source", "Category", "ResourceId", "OperationName", "Level",
+        "IsActivity", "PayloadJson", *_payload_fields(),
+    )
+    return fields.select("*", *_derived_fields()).drop("_out", "_err")
 
 
 def activity_runs(raw: DataFrame) -> DataFrame:
