@@ -10,7 +10,7 @@ from runlens.operators import normalize as ops
 from runlens.plans import common
 from runlens.session import work_dir
 from runlens.sources import tables
-from runlens.plans.reference_sql import EVENT_ROWS, first_scalar
+from runlens.plans.reference_sql import EVENT_FIELDS, EVENT_ROWS, first_scalar
 
 # Reference SQL (DuckDB, over the tables by name) of what some jobs return.
 LANDING_ROWS_SQL = """
@@ -49,6 +49,28 @@ SELECT RawId,
 FROM events_j WHERE NOT is_act
 """
 
+EVENT_TIME_SQL = f"WITH {EVENT_FIELDS} SELECT RawId, EventTimeUtc FROM events_f"
+
+RUN_BOUNDS_SQL = f"WITH {EVENT_FIELDS} SELECT RawId, StartUtc, EndUtc FROM events_f"
+
+INGESTION_LATENCY_SQL = f"WITH {EVENT_FIELDS} SELECT RawId, IngestionLatencySec FROM events_f"
+
+RUN_DURATION_SQL = f"WITH {EVENT_FIELDS} SELECT RawId, DurationSecDerived FROM events_f"
+
+COPY_METRICS_SQL = f"""
+WITH {EVENT_FIELDS}
+SELECT RawId, RowsCopied, CopyDurationSec, QueuingDurationSec FROM events_f WHERE is_act
+"""
+
+ERROR_MESSAGE_SQL = f"WITH {EVENT_FIELDS} SELECT RawId, ErrorMessage FROM events_f WHERE is_act"
+
+DATE_KEY_SQL = f"""
+WITH {EVENT_FIELDS}
+SELECT RawId, EventTimeUtc,
+       CAST(year(EventTimeUtc) * 10000 + month(EventTimeUtc) * 100 + day(EventTimeUtc) AS INTEGER) AS DateKey
+FROM events_f
+"""
+
 ACTIVITY_IDS_SQL = f"""
 WITH {EVENT_ROWS}
 SELECT RawId,

@@ -7,8 +7,51 @@ from pyspark.sql import DataFrame, SparkSession
 from runlens import schemas
 from runlens.operators import latest, normalize, reports
 from runlens.plans import common
+from runlens.plans.reference_sql import EVENT_FIELDS, latest_sql
 from runlens.session import work_dir
 
+# Reference SQL (DuckDB, over the tables by name) of what some jobs return.
+LATEST_PIPELINE_RUNS_SQL = latest_sql("pipeline_run", "PipelineRunId")
+LATEST_ACTIVITY_RUNS_SQL = latest_sql("activity_run", "PipelineRunId")
+LATEST_ACTIVITY_RUNS_BY_ACTIVITY_SQL = latest_sql("activity_run", "ActivityRunId", "ActivityRunId, ")
+
+PIPELINE_HEALTH_SQL = f"""
+WITH {EVENT_FIELDS}
+SELECT min(EntityName) AS PipelineName, count(*) AS events,
+       count(*) FILTER (WHERE lower(rtrim(Status)) IN ('failed', 'error')) AS failures,
+       (count(*) - count(*) FILTER (WHERE lower(rtrim(Status)) IN ('failed', 'error')))
+           / count(*)::DOUBLE AS success_rate,
+       avg(DurationSecDerived) AS avg_duration_s, avg(IngestionLatencySec) AS avg_ingestion_latency_s
+FROM events_f WHERE NOT is_act
+GROUP BY lower(rtrim(EntityName))
+"""
+
+FAILED_ACTIVITY_ERRORS_SQL = f"""
+WITH {EVENT_FIELDS}
+SELECT RawId, PipelineRunId, ActivityRunId, EntityName, ActivityType, EventTimeUtc, ResourceId,
+       ErrorMessage
+FROM events_f WHERE is_act AND lower(rtrim(Status)) IN ('failed', 'error')
+"""
+
+COPY_VOLUME_SQL = f"""
+WITH {EVENT_FIELDS}
+SELECT CAST(EventTimeUtc AS DATE) AS Date, ActivityType, count(*) AS copy_events,
+       sum(RowsCopied)::BIGINT AS rows_copied,
+       coalesce(sum(CopyDurationSec), 0)::BIGINT AS copy_seconds,
+       coalesce(sum(QueuingDurationSec), 0)::BIGINT AS queue_seconds
+FROM events_f WHERE is_act AND RowsCopied IS NOT NULL
+GROUP BY 1, 2
+"""
+
+LATENCY_BY_HOUR_SQL = f"""
+WITH {EVENT_FIELDS}
+SELECT date_trunc('hour', IngestUtc) AS hour, count(*) AS events,
+       count(IngestionLatencySec) AS dated, avg(IngestionLatencySec) AS avg_latency_s,
+       max(IngestionLatencySec) AS max_latency_s,
+       count(*) FILTER (WHERE IngestionLatencySec > 3600) AS late_events
+FROM events_f GROUP BY 1
+"""
+
 
 def _events(spark: SparkSession, data_dir: str) -> DataFrame:
     common.start(spark)

@@ -16,7 +16,7 @@ from runlens.plans.landing import read_events, write_events
 from runlens.session import work_dir
 from runlens.sources import tables
 
-from runlens.plans.reference_sql import EVENT_ROWS, first_scalar, keyed_load
+from runlens.plans.reference_sql import EVENT_FIELDS, EVENT_ROWS, first_scalar, keyed_load
 from runlens.plans.reference_sql import resource_attributes as resource_attributes_sql
 
 TODAY = "2026-04-01"
@@ -126,6 +126,44 @@ RESOURCE_DIMENSION_SQL = keyed_load(
     extra=resource_attributes_sql("fresh.ResourceId"),
 )
 
+# After a refresh every non-NULL status has a member, so failures follow the event status.
+REPORT_MEASURES_SQL = f"""
+WITH {EVENT_FIELDS},
+c AS (
+    SELECT count(*) AS events,
+           count(*) FILTER (WHERE lower(rtrim(Status)) IN ('failed', 'error')) AS failures,
+           avg(DurationSecDerived) AS avg_duration_s, avg(IngestionLatencySec) AS avg_ingestion_latency_s
+    FROM events_f
+)
+SELECT events, failures,
+       CASE WHEN events = 0 THEN 0.0 ELSE (events - failures) / events::DOUBLE END AS success_rate,
+       avg_duration_s, avg_ingestion_latency_s
+FROM c
+"""
+
+_EVENT_DAYS = f"""
+WITH {EVENT_FIELDS},
+b AS (
+    SELECT coalesce(min(CAST(EventTimeUtc AS DATE)), DATE '2026-04-01' - 30) AS min_date,
+           coalesce(max(CAST(EventTimeUtc AS DATE)), DATE '2026-04-01') AS max_date
+    FROM events_f
+)"""
+
+DATE_BOUNDS_SQL = f"{_EVENT_DAYS} SELECT min_date, max_date FROM b"
+
+DAY_SERIES_SQL = f"""{_EVENT_DAYS}
+SELECT CAST(d AS DATE) AS Date FROM b, generate_series(b.min_date, b.max_date, INTERVAL 1 DAY) s(d)
+"""
+
+CALENDAR_SQL = f"""{_EVENT_DAYS},
+days AS (SELECT CAST(d AS DATE) AS Date FROM b, generate_series(b.min_date, b.max_date, INTERVAL 1 DAY) s(d))
+SELECT CAST(year(Date) * 10000 + month(Date) * 100 + day(Date) AS INTEGER) AS DateKey, Date,
+       year(Date) AS Year, quarter(Date) AS Quarter, month(Date) AS MonthNumber,
+       monthname(Date) AS MonthName, week(Date) AS WeekOfYear, day(Date) AS DayOfMonth,
+       dayofweek(Date) + 1 AS DayOfWeek, dayname(Date) AS DayName
+FROM days
+"""
+
 RESOURCE_ATTRIBUTES_SQL = f"""
 SELECT ResourceId, {resource_attributes_sql('ResourceId')}
 FROM (SELECT DISTINCT resource_id AS ResourceId FROM raw_diagnostics WHERE resource_id IS NOT NULL)

@@ -2,7 +2,7 @@
 
 import pytest
 
-from runlens.plans import landing, star
+from runlens.plans import landing, reports, star
 from tests.reference import compare, duckdb_over
 
 CASES = [
@@ -28,6 +28,25 @@ CASES = [
     ("load_dim_status", star.load_dim_status, star.STATUS_DIMENSION_SQL),
     ("load_dim_resource", star.load_dim_resource, star.RESOURCE_DIMENSION_SQL),
     ("resource_attributes", star.resource_attributes, star.RESOURCE_ATTRIBUTES_SQL),
+    ("event_time", landing.event_time, landing.EVENT_TIME_SQL),
+    ("run_bounds", landing.run_bounds, landing.RUN_BOUNDS_SQL),
+    ("ingestion_latency", landing.ingestion_latency, landing.INGESTION_LATENCY_SQL),
+    ("run_duration", landing.run_duration, landing.RUN_DURATION_SQL),
+    ("copy_metrics", landing.copy_metrics, landing.COPY_METRICS_SQL),
+    ("error_message", landing.error_message, landing.ERROR_MESSAGE_SQL),
+    ("date_key", landing.date_key, landing.DATE_KEY_SQL),
+    ("latest_pl_runs", reports.latest_pl_runs, reports.LATEST_PIPELINE_RUNS_SQL),
+    ("latest_activity_runs", reports.latest_activity_runs, reports.LATEST_ACTIVITY_RUNS_SQL),
+    ("latest_activity_runs_by_activity", reports.latest_activity_runs_by_activity,
+     reports.LATEST_ACTIVITY_RUNS_BY_ACTIVITY_SQL),
+    ("pl_health_report", reports.pl_health_report, reports.PIPELINE_HEALTH_SQL),
+    ("failed_activity_errors", reports.failed_activity_errors, reports.FAILED_ACTIVITY_ERRORS_SQL),
+    ("copy_volume_by_day", reports.copy_volume_by_day, reports.COPY_VOLUME_SQL),
+    ("latency_by_hour", reports.latency_by_hour, reports.LATENCY_BY_HOUR_SQL),
+    ("report_measures", star.report_measures, star.REPORT_MEASURES_SQL),
+    ("date_bounds", star.date_bounds, star.DATE_BOUNDS_SQL),
+    ("day_series", star.day_series, star.DAY_SERIES_SQL),
+    ("load_dim_date", star.load_dim_date, star.CALENDAR_SQL),
 ]
 
 
