@@ -126,6 +126,143 @@ RESOURCE_DIMENSION_SQL = keyed_load(
     extra=resource_attributes_sql("fresh.ResourceId"),
 )
 
+AVG_DURATION_SQL = f"WITH {EVENT_FIELDS} SELECT avg(DurationSecDerived) AS avg_duration_s FROM events_f"
+
+AVG_LATENCY_SQL = (f"WITH {EVENT_FIELDS} "
+                   "SELECT avg(IngestionLatencySec) AS avg_ingestion_latency_s FROM events_f")
+
+FAILED_EVENT_MEMBERS_SQL = f"""
+WITH {EVENT_FIELDS}
+SELECT e.RawId, d.StatusKey, d.Status
+FROM events_f e JOIN dim_status d ON lower(rtrim(e.Status)) = lower(rtrim(d.Status))
+WHERE lower(rtrim(d.Status)) IN ('failed', 'error')
+"""
+
+
+def _member_spelling(name: str, table: str, col: str, event_col: str) -> str:
+    """CTE ``mem_<name>``: folded key -> the member's text after a refresh (the stored
+    spelling of an existing member, else the smallest spelling among the events)."""
+    return f"""mem_{name} AS (
+    SELECT m.k, coalesce(d.{col}, m.v) AS {col}
+    FROM (SELECT lower(rtrim({event_col})) AS k, min({event_col}) AS v FROM events_f
+          WHERE {event_col} IS NOT NULL GROUP BY 1) m
+    LEFT JOIN (SELECT lower(rtrim({col})) AS k, {col} FROM {table}) d ON d.k = m.k
+)"""
+
+
+_MEASURES = """count(*) AS events,
+       count(*) FILTER (WHERE lower(rtrim(e.Status)) IN ('failed', 'error')) AS failures,
+       avg(e.DurationSecDerived) AS avg_duration_s,
+       avg(e.IngestionLatencySec) AS avg_ingestion_latency_s"""
+
+
+def _rate(events: str = "events", failures: str = "failures") -> str:
+    return f"({events} - {failures}) / {events}::DOUBLE AS success_rate"
+
+
+MEASURES_BY_STATUS_SQL = f"""
+WITH {EVENT_FIELDS},
+{_member_spelling("status", "dim_status", "Status", "Status")},
+g AS (
+    SELECT m.Status, {_MEASURES}
+    FROM events_f e LEFT JOIN mem_status m ON m.k = lower(rtrim(e.Status))
+    GROUP BY m.Status
+),
+t AS (SELECT sum(failures) AS total FROM g)
+SELECT Status, events, CAST(t.total AS BIGINT) AS failures, {_rate("events", "t.total")},
+       avg_duration_s, avg_ingestion_latency_s
+FROM g, t
+"""
+
+MEASURES_BY_STATUS_KEPT_SQL = f"""
+WITH {EVENT_FIELDS},
+{_member_spelling("status", "dim_status", "Status", "Status")},
+g AS (
+    SELECT m.Status, {_MEASURES}
+    FROM events_f e LEFT JOIN mem_status m ON m.k = lower(rtrim(e.Status))
+    GROUP BY m.Status
+)
+SELECT Status, events, failures, {_rate()}, avg_duration_s, avg_ingestion_latency_s FROM g
+"""
+
+MEASURES_BY_SOURCE_SQL = f"""
+WITH {EVENT_FIELDS},
+{_member_spelling("source", "dim_source", "Source", "Source")},
+g AS (
+    SELECT m.Source, {_MEASURES}
+    FROM events_f e LEFT JOIN mem_source m ON m.k = lower(rtrim(e.Source))
+    GROUP BY m.Source
+)
+SELECT Source, events, failures, {_rate()}, avg_duration_s, avg_ingestion_latency_s FROM g
+"""
+
+MEASURES_BY_RESOURCE_GROUP_SQL = f"""
+WITH {EVENT_FIELDS},
+fresh AS (
+    SELECT lower(rtrim(ResourceId)) AS k, min(ResourceId) AS ResourceId FROM events_f
+    WHERE ResourceId IS NOT NULL GROUP BY 1
+),
+mem AS (
+    SELECT f.k,
+           CASE WHEN d.ResourceId IS NOT NULL THEN d.SubscriptionId ELSE n.SubscriptionId END AS SubscriptionId,
+           CASE WHEN d.ResourceId IS NOT NULL THEN d.ResourceGroupName ELSE n.ResourceGroupName END
+               AS ResourceGroupName
+    FROM fresh f
+    LEFT JOIN (SELECT lower(rtrim(ResourceId)) AS k, * FROM dim_resource) d ON d.k = f.k
+    LEFT JOIN (SELECT k, {resource_attributes_sql('ResourceId')} FROM fresh) n ON n.k = f.k
+),
+g AS (
+    SELECT m.SubscriptionId, m.ResourceGroupName, {_MEASURES}
+    FROM events_f e LEFT JOIN mem m ON m.k = lower(rtrim(e.ResourceId))
+    GROUP BY 1, 2
+)
+SELECT SubscriptionId, ResourceGroupName, events, failures, {_rate()}, avg_duration_s,
+       avg_ingestion_latency_s
+FROM g
+"""
+
+_ENTITY_MEMBERS = """mem_entity AS (
+    SELECT m.k1, m.k2,
+           CASE WHEN d.EntityKey IS NOT NULL THEN d.EntityType ELSE m.s.t END AS EntityType,
+           CASE WHEN d.EntityKey IS NOT NULL THEN d.EntityName ELSE m.s.n END AS EntityName
+    FROM (SELECT lower(rtrim(EntityType)) AS k1, lower(rtrim(EntityName)) AS k2,
+                 min({'t': EntityType, 'n': EntityName}) AS s
+          FROM events_f WHERE EntityType IS NOT NULL AND EntityName IS NOT NULL GROUP BY 1, 2) m
+    LEFT JOIN (SELECT lower(rtrim(EntityType)) AS k1, lower(rtrim(EntityName)) AS k2, EntityKey,
+                      EntityType, EntityName FROM dim_entity) d
+      ON d.k1 = m.k1 AND d.k2 = m.k2
+)"""
+
+MEASURES_BY_DAY_ENTITY_SQL = f"""
+WITH {EVENT_FIELDS},
+{_ENTITY_MEMBERS},
+g AS (
+    SELECT CAST(e.EventTimeUtc AS DATE) AS Date, m.EntityType, m.EntityName, {_MEASURES}
+    FROM events_f e LEFT JOIN mem_entity m
+      ON m.k1 = lower(rtrim(e.EntityType)) AND m.k2 = lower(rtrim(e.EntityName))
+    GROUP BY 1, 2, 3
+)
+SELECT Date, EntityType, EntityName, events, failures, {_rate()}, avg_duration_s,
+       avg_ingestion_latency_s
+FROM g
+"""
+
+MEASURES_FILTERED_SQL = f"""
+WITH {EVENT_FIELDS},
+{_ENTITY_MEMBERS},
+c AS (
+    SELECT {_MEASURES}
+    FROM events_f e JOIN mem_entity m
+      ON m.k1 = lower(rtrim(e.EntityType)) AND m.k2 = lower(rtrim(e.EntityName))
+    WHERE lower(rtrim(m.EntityType)) = 'pipeline_run'
+      AND CAST(e.EventTimeUtc AS DATE) BETWEEN DATE '2026-03-24' AND DATE '2026-03-30'
+)
+SELECT events, failures,
+       CASE WHEN events = 0 THEN 0.0 ELSE (events - failures) / events::DOUBLE END AS success_rate,
+       avg_duration_s, avg_ingestion_latency_s
+FROM c
+"""
+
 # After a refresh every non-NULL status has a member, so failures follow the event status.
 REPORT_MEASURES_SQL = f"""
 WITH {EVENT_FIELDS},

@@ -47,6 +47,15 @@ CASES = [
     ("date_bounds", star.date_bounds, star.DATE_BOUNDS_SQL),
     ("day_series", star.day_series, star.DAY_SERIES_SQL),
     ("load_dim_date", star.load_dim_date, star.CALENDAR_SQL),
+    ("avg_duration", star.avg_duration, star.AVG_DURATION_SQL),
+    ("avg_ingestion_latency", star.avg_ingestion_latency, star.AVG_LATENCY_SQL),
+    ("filter_by_dimension", star.filter_by_dimension, star.FAILED_EVENT_MEMBERS_SQL),
+    ("measures_by_status", star.measures_by_status, star.MEASURES_BY_STATUS_SQL),
+    ("measures_by_status_kept", star.measures_by_status_kept, star.MEASURES_BY_STATUS_KEPT_SQL),
+    ("measures_by_source", star.measures_by_source, star.MEASURES_BY_SOURCE_SQL),
+    ("measures_by_resource_group", star.measures_by_resource_group, star.MEASURES_BY_RESOURCE_GROUP_SQL),
+    ("measures_by_day_entity", star.measures_by_day_entity, star.MEASURES_BY_DAY_ENTITY_SQL),
+    ("measures_filtered", star.measures_filtered, star.MEASURES_FILTERED_SQL),
 ]
 
 
