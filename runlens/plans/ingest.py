@@ -12,12 +12,98 @@ from runlens.operators import ingest as ops
 from runlens.operators import ordering, quality
 from runlens.operators.keys import with_dense_ids
 from runlens.plans import common
+from runlens.plans.reference_sql import scalar
 from runlens.session import work_dir
 from runlens.sources import export, tables
 from runlens.sources import messages as msg
 
 ORDER = ops.MESSAGE_ORDER
 
+# Reference SQL (DuckDB, over the tables by name) of what some jobs return.
+_WS = "' ' || chr(9) || chr(13) || chr(10) || chr(11) || chr(12)"
+_LINES = f"""
+msg AS (SELECT DISTINCT partition_id, seq_no, enqueued_utc, body FROM diag_messages),
+split AS (
+    SELECT partition_id, seq_no, enqueued_utc,
+           unnest(string_split(body, chr(10))) AS raw_line,
+           unnest(range(len(string_split(body, chr(10))))) AS line_no
+    FROM msg
+),
+lines AS (
+    SELECT partition_id, seq_no, enqueued_utc, CAST(line_no AS INTEGER) AS line_no,
+           trim(raw_line, {_WS}) AS value
+    FROM split WHERE trim(raw_line, {_WS}) <> ''
+),
+recs AS (
+    SELECT partition_id, seq_no, line_no,
+           unnest(json_extract(value, '$.records[*]')) AS rec,
+           unnest(range(CAST(json_array_length(value, '$.records') AS BIGINT))) AS pos
+    FROM lines WHERE json_valid(value) AND json_type(value, '$.records') = 'ARRAY'
+)"""
+
+
+def _field(key: str) -> str:
+    pascal = key[:1].upper() + key[1:]
+    return f"coalesce({scalar(key, 'rec')}, {scalar(pascal, 'rec')})"
+
+
+_SOURCE = (
+    f"coalesce({_field('resourceProvider')}, split_part({_field('operationName')}, '/', 1), "
+    f"CASE WHEN regexp_matches({_field('resourceId')}, '(?i)/providers/') "
+    f"THEN regexp_extract({_field('resourceId')}, '(?i)/providers/([^/]*)', 1) END, 'unknown')"
+)
+
+MESSAGE_LINES_SQL = f"""
+WITH {_LINES}
+SELECT partition_id, seq_no, enqueued_utc, line_no, value FROM lines
+"""
+
+RECORD_SOURCES_SQL = f"""
+WITH {_LINES}
+SELECT partition_id, seq_no, line_no, CAST(pos AS INTEGER) AS pos, {_SOURCE} AS source FROM recs
+"""
+
+LANDING_RULES_SQL = f"""
+WITH {_LINES},
+proj AS (
+    SELECT {_SOURCE} AS source, {_field('category')} AS category, {_field('resourceId')} AS resource_id,
+           {_field('operationName')} AS operation_name, {_field('level')} AS level,
+           {_field('status')} AS status
+    FROM recs
+),
+c AS (
+    SELECT count(*) FILTER (WHERE source IS NULL) AS ns,
+           count(*) FILTER (WHERE length(rtrim(source)) > 32) AS ws,
+           count(*) FILTER (WHERE length(rtrim(category)) > 128) AS wc,
+           count(*) FILTER (WHERE length(rtrim(resource_id)) > 512) AS wr,
+           count(*) FILTER (WHERE length(rtrim(operation_name)) > 256) AS wo,
+           count(*) FILTER (WHERE length(rtrim(level)) > 32) AS wl,
+           count(*) FILTER (WHERE length(rtrim(status)) > 64) AS wt
+    FROM proj
+)
+SELECT rule, CAST(violations AS BIGINT) AS violations FROM (
+    SELECT 'not_null_id' AS rule, 0 AS violations
+    UNION ALL SELECT 'not_null_ingest_utc', 0
+    UNION ALL SELECT 'not_null_source', ns FROM c
+    UNION ALL SELECT 'not_null_payload_json', 0
+    UNION ALL SELECT 'width_source', ws FROM c
+    UNION ALL SELECT 'width_category', wc FROM c
+    UNION ALL SELECT 'width_resource_id', wr FROM c
+    UNION ALL SELECT 'width_operation_name', wo FROM c
+    UNION ALL SELECT 'width_level', wl FROM c
+    UNION ALL SELECT 'width_status', wt FROM c
+    UNION ALL SELECT 'unique_id', 0
+)
+"""
+
+FAN_OUT_COUNTS_SQL = f"""
+WITH {_LINES},
+cats AS (SELECT {_field('category')} AS category FROM recs)
+SELECT s.sink, category, count(*) AS records
+FROM cats, (VALUES ('archive'), ('hot')) s(sink)
+GROUP BY s.sink, category
+"""
+
 
 def landing_rows(
     messages: DataFrame,

@@ -2,7 +2,7 @@
 
 import pytest
 
-from runlens.plans import landing, reports, star
+from runlens.plans import ingest, landing, reports, star
 from tests.reference import compare, duckdb_over
 
 CASES = [
@@ -56,6 +56,10 @@ CASES = [
     ("measures_by_resource_group", star.measures_by_resource_group, star.MEASURES_BY_RESOURCE_GROUP_SQL),
     ("measures_by_day_entity", star.measures_by_day_entity, star.MEASURES_BY_DAY_ENTITY_SQL),
     ("measures_filtered", star.measures_filtered, star.MEASURES_FILTERED_SQL),
+    ("read_messages", ingest.read_messages, ingest.MESSAGE_LINES_SQL),
+    ("derive_source", ingest.derive_source, ingest.RECORD_SOURCES_SQL),
+    ("check_landing_rules", ingest.check_landing_rules, ingest.LANDING_RULES_SQL),
+    ("archive_fan_out", ingest.archive_fan_out, ingest.FAN_OUT_COUNTS_SQL),
 ]
 
 
