@@ -52,6 +52,36 @@ SELECT date_trunc('hour', IngestUtc) AS hour, count(*) AS events,
 FROM events_f GROUP BY 1
 """
 
+LATE_ARRIVALS_SQL = f"""
+WITH {EVENT_FIELDS}
+SELECT Source, CAST(EventTimeUtc AS DATE) AS Date, count(*) AS events,
+       count(*) FILTER (WHERE IngestionLatencySec > 3600) AS late_events,
+       max(IngestionLatencySec) AS max_latency_s
+FROM events_f WHERE IngestionLatencySec IS NOT NULL
+GROUP BY 1, 2
+"""
+
+STATUS_TRANSITIONS_SQL = f"""
+WITH {EVENT_FIELDS},
+entered AS (
+    SELECT lower(rtrim(PipelineRunId)) AS run, lower(rtrim(Status)) AS status_k,
+           min(PipelineRunId) AS PipelineRunId, min(EntityName) AS PipelineName,
+           min(Status) AS Status, min(EventTimeUtc) AS entered_utc, count(*) AS events
+    FROM events_f
+    WHERE EntityType = 'pipeline_run' AND PipelineRunId IS NOT NULL AND Status IS NOT NULL
+          AND EventTimeUtc IS NOT NULL
+    GROUP BY 1, 2
+)
+SELECT min(PipelineRunId) OVER (PARTITION BY run) AS PipelineRunId,
+       min(PipelineName) OVER (PARTITION BY run) AS PipelineName,
+       CAST(row_number() OVER w AS INTEGER) AS step, Status, entered_utc,
+       date_diff('second', date_trunc('second', entered_utc),
+                 date_trunc('second', lead(entered_utc) OVER w)) AS seconds_in_status,
+       events
+FROM entered
+WINDOW w AS (PARTITION BY run ORDER BY entered_utc, status_k)
+"""
+
 
 def _events(spark: SparkSession, data_dir: str) -> DataFrame:
     common.start(spark)
@@ -112,3 +142,18 @@ def approx_latency_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_distinct_runs_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate distinct pipeline runs per day."""
     return reports.approx_distinct_runs_by_day(_events(spark, data_dir))
+
+
+def late_arrivals_by_source(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Late landings (over an hour after the event) per source and event day."""
+    return reports.late_arrivals_by_source(_events(spark, data_dir))
+
+
+def status_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ordered statuses of every pipeline run and the seconds spent in each."""
+    return reports.status_transitions(_events(spark, data_dir))
+
+
+def run_duration_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate duration percentiles per pipeline, over the latest state of each run."""
+    return reports.run_duration_percentiles(latest.latest_pipeline_runs(_events(spark, data_dir)))

@@ -60,6 +60,8 @@ CASES = [
     ("derive_source", ingest.derive_source, ingest.RECORD_SOURCES_SQL),
     ("check_landing_rules", ingest.check_landing_rules, ingest.LANDING_RULES_SQL),
     ("archive_fan_out", ingest.archive_fan_out, ingest.FAN_OUT_COUNTS_SQL),
+    ("late_arrivals_by_source", reports.late_arrivals_by_source, reports.LATE_ARRIVALS_SQL),
+    ("status_transitions", reports.status_transitions, reports.STATUS_TRANSITIONS_SQL),
 ]
 
 
