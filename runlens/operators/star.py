@@ -174,3 +174,55 @@ def _key_of(dim_name: str) -> str:
         if d == dim_name:
             return key
     raise KeyError(dim_name)
+
+
+# (dimension, key column, member text columns) of the seven keyed dimensions, as a member
+# report shows them; an entity reads "type/name".
+MEMBER_TEXT = [
+    ("category", "CategoryKey", ["Category"]),
+    ("entity", "EntityKey", ["EntityType", "EntityName"]),
+    ("operation", "OperationKey", ["OperationName"]),
+    ("resource", "ResourceKey", ["ResourceId"]),
+    ("severity", "SeverityKey", ["Severity"]),
+    ("source", "SourceKey", ["Source"]),
+    ("status", "StatusKey", ["Status"]),
+]
+
+
+def member_last_seen(fact: DataFrame) -> DataFrame:
+    """(dimension, member_key, last_seen): the latest event day on which a fact row
+    references each member. The seven keys of a row are unpivoted and reduced by one
+    grouped aggregation, which combines map-side, so a member referenced by a third of
+    all events costs one row per task."""
+    refs = fact.select(
+        F.to_date("EventTimeUtc").alias("day"),
+        F.explode(F.array(*[
+            F.struct(F.lit(name).alias("dimension"), F.col(key).alias("member_key"))
+            for name, key, _ in MEMBER_TEXT
+        ])).alias("r"),
+    ).select("day", "r.dimension", "r.member_key").where(F.col("member_key").isNotNull())
+    return refs.groupBy("dimension", "member_key").agg(F.max("day").alias("last_seen"))
+
+
+def stale_members(fact: DataFrame, dims: Mapping[str, DataFrame], days: int = 30) -> DataFrame:
+    """Members of every keyed dimension that no event of the last ``days`` event days
+    references, with the last day one did (NULL: never referenced).
+
+    The window ends at the latest event day in the fact, so the report depends on the
+    data and not on the clock; events without a time reference no day. The latest day
+    is a scalar subquery over the per-member aggregate, not a global window.
+    """
+    seen = member_last_seen(fact)
+    latest_day = seen.select(F.max("last_seen")).scalar()
+    members = None
+    for name, key, text in MEMBER_TEXT:
+        part = dims[name].select(
+            F.lit(name).alias("dimension"), F.col(key).alias("member_key"),
+            F.concat_ws("/", *text).alias("member"),
+        )
+        members = part if members is None else members.unionByName(part)
+    joined = members.join(seen, ["dimension", "member_key"], "left")
+    recent = F.col("last_seen") > F.date_sub(latest_day, days)
+    return joined.where(~F.coalesce(recent, F.lit(False))).select(
+        "dimension", "member_key", "member", "last_seen"
+    )

@@ -131,6 +131,38 @@ AVG_DURATION_SQL = f"WITH {EVENT_FIELDS} SELECT avg(DurationSecDerived) AS avg_d
 AVG_LATENCY_SQL = (f"WITH {EVENT_FIELDS} "
                    "SELECT avg(IngestionLatencySec) AS avg_ingestion_latency_s FROM events_f")
 
+_REFS = [  # (dimension, key, event column, member column)
+    ("category", "CategoryKey", "Category", "Category"),
+    ("operation", "OperationKey", "OperationName", "OperationName"),
+    ("resource", "ResourceKey", "ResourceId", "ResourceId"),
+    ("severity", "SeverityKey", "Level", "Severity"),
+    ("source", "SourceKey", "Source", "Source"),
+    ("status", "StatusKey", "Status", "Status"),
+]
+_REF_ROWS = "\nUNION ALL\n".join(
+    [f"SELECT '{n}' AS dimension, d.{k} AS member_key, CAST(e.EventTimeUtc AS DATE) AS day "
+     f"FROM events_f e JOIN dim_{n} d ON lower(rtrim(e.{ec})) = lower(rtrim(d.{mc}))"
+     for n, k, ec, mc in _REFS]
+    + ["SELECT 'entity', d.EntityKey, CAST(e.EventTimeUtc AS DATE) FROM events_f e JOIN dim_entity d "
+       "ON lower(rtrim(e.EntityType)) = lower(rtrim(d.EntityType)) "
+       "AND lower(rtrim(e.EntityName)) = lower(rtrim(d.EntityName))"]
+)
+_MEMBER_ROWS = "\nUNION ALL\n".join(
+    [f"SELECT '{n}' AS dimension, {k} AS member_key, {mc} AS member FROM dim_{n}" for n, k, _, mc in _REFS]
+    + ["SELECT 'entity', EntityKey, concat_ws('/', EntityType, EntityName) FROM dim_entity"]
+)
+
+STALE_MEMBERS_SQL = f"""
+WITH {EVENT_FIELDS},
+refs AS ({_REF_ROWS}),
+seen AS (SELECT dimension, member_key, max(day) AS last_seen FROM refs GROUP BY 1, 2),
+members AS ({_MEMBER_ROWS}),
+top AS (SELECT max(last_seen) AS d FROM seen)
+SELECT m.dimension, m.member_key, m.member, s.last_seen
+FROM members m LEFT JOIN seen s USING (dimension, member_key), top
+WHERE NOT coalesce(s.last_seen > top.d - 30, false)
+"""
+
 FAILED_EVENT_MEMBERS_SQL = f"""
 WITH {EVENT_FIELDS}
 SELECT e.RawId, d.StatusKey, d.Status
@@ -430,6 +462,12 @@ def filter_by_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
     return S.failed_events(fact, dims["status"]).select("RawId", "StatusKey", "Status")
 
 
+def stale_dimension_members(spark: SparkSession, data_dir: str, days: int = 30) -> DataFrame:
+    """Dimension members that no event of the last ``days`` event days references."""
+    dims = common.dims(spark, data_dir)
+    return S.stale_members(S.fact_events(_events(spark, data_dir), dims), dims, days)
+
+
 def _given_measures(spark: SparkSession, data_dir: str) -> DataFrame:
     dims = common.dims(spark, data_dir)
     return S.measures(S.fact_events(_events(spark, data_dir), dims), dims)

@@ -62,6 +62,7 @@ CASES = [
     ("archive_fan_out", ingest.archive_fan_out, ingest.FAN_OUT_COUNTS_SQL),
     ("late_arrivals_by_source", reports.late_arrivals_by_source, reports.LATE_ARRIVALS_SQL),
     ("status_transitions", reports.status_transitions, reports.STATUS_TRANSITIONS_SQL),
+    ("stale_dimension_members", star.stale_dimension_members, star.STALE_MEMBERS_SQL),
 ]
 
 

@@ -1,5 +1,7 @@
 """The keyed fact and the measures, including the status-slice rule."""
 
+import datetime as dt
+
 from pyspark.sql import functions as F
 
 from runlens import schemas
@@ -56,3 +58,29 @@ def test_filters_through_dimensions(spark):
     assert (m.events, m.failures) == (3, 1)
     failed = S.failed_events(fact, dims["status"]).select("RawId", "Status").collect()
     assert sorted(failed) == [(4, "Failed"), (5, "error")]
+
+
+def test_stale_members_by_hand(spark):
+    # Made-up pipeline events: status "old" last seen 40 days before the latest event day,
+    # "undated" only on an event without a time, "Recent" on the latest day; the status
+    # dimension also holds a member no event names.
+    rows = [
+        (1, "PipelineRuns", {"time": "2024-03-01T10:00:00Z", "runId": "a", "pipelineName": "p",
+                             "status": "Recent"}),
+        (2, "PipelineRuns", {"time": "2024-01-21T10:00:00Z", "runId": "b", "pipelineName": "p",
+                             "status": "old"}),
+        (3, "PipelineRuns", {"runId": "c", "pipelineName": "p", "status": "undated"}),
+        (4, "PipelineRuns", {"time": "2024-02-01T10:00:00Z", "runId": "d", "pipelineName": "p",
+                             "status": "recent "}),
+    ]
+    events = normalize.events_normalized(landing(spark, rows))
+    empty = {n: spark.createDataFrame([], schemas.DIMENSIONS[n]) for n in R.REFRESH_ORDER[1:]}
+    empty["status"] = spark.createDataFrame([(1, "Unused")], schemas.DIMENSIONS["status"])
+    dims, _ = R.refresh_dimensions(spark, events, empty, "2024-03-31")
+    stale = S.stale_members(S.fact_events(events, dims), dims, days=30)
+    got = {(r.dimension, r.member): r.last_seen for r in stale.collect()}
+    assert got == {
+        ("status", "Unused"): None,
+        ("status", "old"): dt.date(2024, 1, 21),
+        ("status", "undated"): None,
+    }
