@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -499,10 +501,15 @@ def avg_ingestion_latency(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def write_dimensions(dims: dict[str, DataFrame], root: str) -> None:
-    """Write the dimensions in refresh order, one folder each."""
-    for name in R.REFRESH_ORDER:
+    """Write the dimensions, one folder each. The writes are independent small jobs, so
+    they are submitted together and the scheduler runs their tasks side by side."""
+
+    def write(name: str) -> None:
         dims[name].write.mode("overwrite").parquet(f"{root}/dim_{name}")
 
+    with ThreadPoolExecutor(max_workers=len(R.REFRESH_ORDER)) as pool:
+        list(pool.map(write, R.REFRESH_ORDER))
+
 
 def read_written_dimensions(spark: SparkSession, root: str) -> dict[str, DataFrame]:
     return {name: tables.read_dimension(spark, f"{root}/dim_{name}", name) for name in R.REFRESH_ORDER}
