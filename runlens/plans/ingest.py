@@ -113,12 +113,13 @@ def landing_rows(
     """Landing rows of ``messages``: each message once, malformed lines skipped, one row
     per record, ids dense from ``first_id`` in message order.
 
-    One range shuffle on the message key serves the dedup and the numbering: ranges are
-    already in message order, so numbering only sorts within them.
+    The dedup collapses redelivered copies map-side before its shuffle; the numbering
+    then range-partitions the records on the full message order (partition, sequence,
+    line, position), so even one very large message is split across ranges.
     """
     records = ops.records_from_messages(messages)
     projected = ops.project_raw(records)
-    numbered = with_dense_ids(projected, ORDER, "id", first_id, presorted=True)
+    numbered = with_dense_ids(projected, ORDER, "id", first_id)
     if ingest_time is None:
         ts = F.current_timestamp()
     elif isinstance(ingest_time, dt.datetime):

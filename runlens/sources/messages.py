@@ -24,14 +24,12 @@ def load_messages(spark: SparkSession, path: str, streaming: bool = False) -> Da
 def distinct_messages(messages: DataFrame) -> DataFrame:
     """Keep each (partition_id, seq_no) once.
 
-    The input is range-partitioned on the message key first, which both co-locates the
-    copies for the dedup (no second exchange) and leaves the rows in message order for
-    numbering later on.
+    The dedup aggregates partially before its shuffle, so redelivered copies collapse
+    inside each input task: a message redelivered so often that its copies are a third
+    of the input still sends one row per task, not all copies to one reducer. Ordering
+    for numbering is left to the consumer that needs it.
     """
-    return (
-        messages.repartitionByRange("partition_id", "seq_no")
-        .dropDuplicates(["partition_id", "seq_no"])
-    )
+    return messages.dropDuplicates(["partition_id", "seq_no"])
 
 
 def split_lines(messages: DataFrame, keep: list[str | Column] | None = None) -> DataFrame:

@@ -91,3 +91,18 @@ def test_landing_rows_ids_follow_message_order(spark):
     rows = landing_rows(df, first_id=1, ingest_time="2026-04-01 00:00:00").orderBy("id").collect()
     assert [(r.id, r.category) for r in rows] == [(1, "A"), (2, "B"), (3, "C"), (4, "D")]
     assert {str(r.ingest_utc) for r in rows} == {"2026-04-01 00:00:00"}
+
+
+def test_hot_redelivered_message_lands_once(spark):
+    # Made-up messages: one message redelivered 300 times (most of the input), spread
+    # over many input partitions, among 40 ordinary messages with two records each.
+    hot = (0, 100, _env({"operationName": "hot/op"}))
+    rows = [hot] * 300 + [(p, s, _env({"operationName": f"m{p}{s}/a"}, {"operationName": f"m{p}{s}/b"}))
+                          for p in (0, 1) for s in range(20)]
+    df = messages(spark, rows).repartition(16)
+    got = landing_rows(df, first_id=10, ingest_time="2024-01-01 00:00:00")
+    ids = [(r.id, r.source) for r in got.orderBy("id").collect()]
+    assert [i for i, _ in ids] == list(range(10, 10 + 81))
+    want = [f"m{p}{s}" for p in (0, 1) for s in range(20) for _ in "ab"]
+    want.insert(40, "hot")
+    assert [src for _, src in ids] == want
