@@ -7,7 +7,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from runlens.llm import decontaminate, pages, quality, repeats, simhash, token_counts, token_files, tokens, urls
+from runlens.llm import decontaminate, licenses, pages, quality, repeats, simhash, token_counts, token_files, tokens, urls
 from runlens.llm.storage import stored, table
 from runlens.session import work_dir
 
@@ -109,3 +109,8 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Host, path, fitting rule and verdict of every page's URL."""
     model = urls.fit_urls(urls.labelled_urls(spark))
     return urls.judge_urls(table(spark, data_dir, "pages"), URL_RULES, model)
+
+
+def license_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """License texts and notices in the documents, with their places and coverage."""
+    return licenses.scan_licenses(table(spark, data_dir, "documents"))

@@ -71,9 +71,12 @@ def pieces(texts: pa.Array, max_bytes: int = 8 << 20) -> Iterator[pa.Array]:
         yield texts.slice(i, j - i)
 
 
-def word_spans(raw: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """First byte and end of every word, and where each text's words begin among them."""
-    word = ~IS_SPACE[raw]
+def word_spans(
+    raw: np.ndarray, at: np.ndarray, gaps: np.ndarray = IS_SPACE
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """First byte and end of every word, and where each text's words begin among them.
+    ``gaps`` says of each of the 256 bytes whether it stands between words."""
+    word = ~gaps[raw]
     begins, ends = word.copy(), word.copy()
     begins[1:] &= ~word[:-1]
     ends[:-1] &= ~word[1:]
