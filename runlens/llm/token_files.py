@@ -15,7 +15,6 @@ from __future__ import annotations
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -33,8 +32,6 @@ CODED = T.StructType(
     ]
 )
 
-# Number of the file that holds a document, and the ids before the document in that file.
-PLACE = T.StructType([T.StructField("file", T.IntegerType()), T.StructField("in_file", T.LongType())])
 CODED_ARROW = pa.struct([("n_tokens", pa.int64()), ("marks", pa.list_(pa.int64())), ("bits", pa.binary())])
 
 
@@ -184,34 +181,44 @@ def write_tokens(table: DataFrame, path: str, ids: str = "ids", n_ids: int = 1 <
     spark = table.sparkSession
     lengths = code_lengths(count_ids(table, ids, n_ids))
     seen = np.flatnonzero(lengths)
-
-    def numbered(batches):
-        file, before = TaskContext.get().partitionId(), 0
-        for batch in batches:
-            n = batch.column("n_tokens").to_numpy()
-            start = before + np.cumsum(n) - n
-            before += int(n.sum())
-            places = [pa.array(np.full(len(n), file, np.int32)), pa.array(start, pa.int64())]
-            yield pa.RecordBatch.from_arrays([*batch.columns, *places], [*batch.schema.names, "file", "in_file"])
-
     code = [(int(i), int(lengths[i])) for i in seen]
     spark.createDataFrame(code, "id int, length int").coalesce(1).write.parquet(f"{path}/code")
+    blocks = table.select("doc_id", coded(spark, ids, lengths).alias("b")).select(_range_of(table).alias("part"), "doc_id", "b.*")
+    placed = T.StructType([*blocks.schema, T.StructField("before", T.LongType())])
     (
-        table.select("doc_id", coded(spark, ids, lengths).alias("b"))
-        .select("doc_id", "b.*")
-        .repartitionByRange("doc_id", "n_tokens")
-        .sortWithinPartitions("doc_id", "n_tokens", "bits")
-        .mapInArrow(numbered, T.StructType([table.schema["doc_id"], *CODED, *PLACE]))
+        blocks.repartition("part")
+        .sortWithinPartitions("part", "doc_id", "n_tokens", "bits")
+        .mapInArrow(_with_running_total, placed)
         .write.option("compression", "none")
+        .partitionBy("part")
         .parquet(f"{path}/blocks")
     )
 
 
+def _range_of(table: DataFrame) -> Column:
+    """Number of the doc_id range that a row belongs to; ranges ascend and hold about as many
+    documents each. The bounds come from the ids alone."""
+    n = int(table.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
+    bounds = sorted(set(table.where("doc_id is not null").approxQuantile("doc_id", [k / n for k in range(1, n)], 0.1 / n)))
+    above = F.array(*[F.lit(int(b)) for b in bounds]) if bounds else F.array().cast("array<int>")
+    return F.coalesce(F.size(F.filter(above, lambda b: b <= F.col("doc_id"))), F.lit(0))
+
+
+def _with_running_total(batches):
+    """Add the ids that stand before each document in its partition."""
+    before = 0
+    for batch in batches:
+        n = batch.column("n_tokens").to_numpy()
+        start = before + np.cumsum(n) - n
+        before += int(n.sum())
+        yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(start, pa.int64())], [*batch.schema.names, "before"])
+
+
 def read_tokens(spark: SparkSession, path: str) -> DataFrame:
     """The documents of a token folder: doc_id, start (ids of all documents before it),
     n_tokens, and ids as little-endian unsigned 32-bit integers in one binary value."""
     lengths = np.zeros(1 << 16, np.int64)
-    for row in spark.read.parquet(f"{path}/code").collect():  # as many rows as the vocabulary
+    for row in spark.read.schema("id int, length int").parquet(f"{path}/code").collect():  # as many rows as the vocabulary
         if row.id >= len(lengths):
             lengths = np.concatenate([lengths, np.zeros(row.id + 1 - len(lengths), np.int64)])
         lengths[row.id] = row.length
@@ -235,16 +242,14 @@ def read_tokens(spark: SparkSession, path: str) -> DataFrame:
             out.append(pa.BinaryArray.from_buffers(pa.binary(), len(n), data))
         return pa.concat_arrays(out) if out else pa.array([], pa.binary())
 
-    blocks = spark.read.parquet(f"{path}/blocks")
-    sizes = blocks.groupBy("file").agg(F.sum("n_tokens").alias("n"))  # a row for each file
-    before = F.sum("n").over(Window.orderBy("file").rowsBetween(Window.unboundedPreceding, -1))
-    files = sizes.select("file", F.coalesce(before, F.lit(0)).alias("before"))
-    return (
-        blocks.join(F.broadcast(files), "file")
-        .select(
-            "doc_id",
-            (F.col("before") + F.col("in_file")).alias("start"),
-            "n_tokens",
-            ids_of("n_tokens", "marks", "bits").alias("ids"),
-        )
+    columns = "doc_id bigint, n_tokens bigint, marks array<bigint>, bits binary, before bigint, part int"
+    blocks = spark.read.schema(columns).parquet(f"{path}/blocks")
+    sizes = blocks.groupBy("part").agg(F.sum("n_tokens").alias("n"), F.min("before").alias("low"))  # a row for each range
+    earlier = F.sum("n").over(Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1))
+    parts = sizes.select("part", (F.coalesce(earlier, F.lit(0)) - F.col("low")).alias("shift"))
+    return blocks.join(F.broadcast(parts), "part").select(
+        "doc_id",
+        (F.col("before") + F.col("shift")).alias("start"),
+        "n_tokens",
+        ids_of("n_tokens", "marks", "bits").alias("ids"),
     )

@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import json
 import os
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -24,8 +25,9 @@ from pyspark.sql import types as T
 
 from runlens.llm import words as W
 
-# The longest a task's word table grows before it starts anew (memory, not results).
-TABLE_WORDS = 800_000
+# The size a task's word table reaches before it starts anew (this bounds memory, and changes
+# no result): about 40 bytes for each word.
+TABLE_WORDS = 2_000_000
 
 _LETTER = np.array([chr(b).isalpha() and b < 128 for b in range(256)])
 _MARK = np.isin(np.arange(256), np.frombuffer(b",.;:!?)#$%&*", np.uint8))
@@ -37,10 +39,9 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
         return f.read()
 
 
-def word_pieces(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+def word_edges(raw: np.ndarray, at: np.ndarray) -> np.ndarray:
     """Cut texts before each white-space run that follows a word and between an ASCII letter
-    and a mark; the pieces tile the texts. Returns them and where each text's begin."""
-    raw, at = W.utf8(texts)
+    and a mark. The pieces between the cuts tile the texts."""
     space = W.IS_SPACE[raw]
     cut = space.copy()
     cut[1:] &= ~space[:-1]
@@ -55,14 +56,11 @@ def word_pieces(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     edge[cuts[~unsure]] = True
     edge[1:-1] |= _LETTER[raw[:-1]] & _MARK[raw[1:]]
     edge[at] = True
-    edges = np.flatnonzero(edge)
-    data = pa.py_buffer(raw)
-    offsets = pa.py_buffer(edges.astype(np.int32))
-    return pa.StringArray.from_buffers(len(edges) - 1, offsets, data), np.searchsorted(edges, at)
+    return np.flatnonzero(edge)
 
 
 class WordTable:
-    """Ids of the distinct pieces seen by one task."""
+    """Ids of the distinct pieces seen by one task, by the pieces' 64-bit hashes."""
 
     def __init__(self, tokenizer_json: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a task per core already
@@ -74,36 +72,54 @@ class WordTable:
         self.clear()
 
     def clear(self) -> None:
-        self.rows: dict[str, int] = {}
+        self.keys = np.empty(0, np.uint64)  # ascending
+        self.rows = np.empty(0, np.int32)  # of each key, in the order the pieces came
         self.ids = np.empty(0, np.int32)
         self.at = np.zeros(1, np.int64)
 
-    def look_up(self, distinct: list[str]) -> np.ndarray:
-        """The table's row of each piece, after encoding the new ones."""
-        if len(self.rows) > TABLE_WORDS:
-            self.clear()
-        new = [w for w in distinct if w not in self.rows]
+    def add(self, keys: np.ndarray, pieces: pa.Array) -> None:
         ids, sizes = [self.ids], [np.empty(0, np.int64)]
-        for i in range(0, len(new), 5000):
-            got = [e.ids for e in self.tokenizer.encode_batch_fast(new[i : i + 5000], add_special_tokens=False)]
+        for i in range(0, len(pieces), 5000):
+            some = pieces.slice(i, 5000).to_pylist()
+            got = [e.ids for e in self.tokenizer.encode_batch_fast(some, add_special_tokens=False)]
             sizes.append(np.fromiter(map(len, got), np.int64, len(got)))
-            ids.append(np.fromiter((x for one in got for x in one), np.int32, int(sizes[-1].sum())))
-        self.rows.update(zip(new, range(len(self.rows), len(self.rows) + len(new)), strict=True))
+            ids.append(np.fromiter(chain.from_iterable(got), np.int32, int(sizes[-1].sum())))
+        rows = np.arange(len(self.keys), len(self.keys) + len(keys), dtype=np.int32)
+        order = np.argsort(keys)
+        where = np.searchsorted(self.keys, keys[order])
+        self.keys, self.rows = np.insert(self.keys, where, keys[order]), np.insert(self.rows, where, rows[order])
         self.ids = np.concatenate(ids)
         self.at = np.concatenate([self.at, self.at[-1] + np.cumsum(np.concatenate(sizes))])
-        return np.fromiter(map(self.rows.__getitem__, distinct), np.int64, len(distinct))
+
+    def look_up(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The table's row of each distinct key, and whether it is there."""
+        if not len(self.keys):
+            return np.zeros(len(keys), np.int32), np.zeros(len(keys), bool)
+        at = np.minimum(np.searchsorted(self.keys, keys), len(self.keys) - 1)
+        return self.rows[at], self.keys[at] == keys
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts, and where each text's ids begin among them."""
-        parts, text_at = word_pieces(texts)
-        if not len(parts):
+        raw, at = W.utf8(texts)
+        if not len(raw):
             return np.empty(0, np.int32), np.zeros(len(texts) + 1, np.int64)
-        coded = parts.dictionary_encode()
-        rows = self.look_up(coded.dictionary.to_pylist())[coded.indices.to_numpy()]
-        sizes = self.at[rows + 1] - self.at[rows]
+        edges = word_edges(raw, at)
+        coded = pa.array(W.word_hashes(raw, edges[:-1], edges[1:])).dictionary_encode()
+        distinct, codes = coded.dictionary.to_numpy(), coded.indices.to_numpy()
+        if len(self.keys) > TABLE_WORDS:
+            self.clear()
+        rows, known = self.look_up(distinct)
+        if not known.all():
+            offsets = pa.py_buffer(edges.astype(np.int32))
+            pieces = pa.StringArray.from_buffers(len(edges) - 1, offsets, pa.py_buffer(raw))
+            first = np.flatnonzero(np.diff(np.maximum.accumulate(codes), prepend=-1))  # codes number by first use
+            self.add(distinct[~known], pieces.take(pa.array(first[~known])))
+            rows, _ = self.look_up(distinct)
+        sizes = np.diff(self.at)[rows]
+        sizes, starts = sizes[codes], self.at[rows][codes]
         ends = np.concatenate([[0], np.cumsum(sizes)])
-        ids = self.ids[np.repeat(self.at[rows] - ends[:-1], sizes) + np.arange(ends[-1])]
-        return ids, ends[text_at]
+        ids = self.ids[np.repeat(starts - ends[:-1], sizes) + np.arange(ends[-1])]
+        return ids, ends[np.searchsorted(edges, at)]
 
 
 _TABLES: dict[int, WordTable] = {}  # of this Python worker, by tokenizer
@@ -128,7 +144,7 @@ def encode(spark: SparkSession, text: Column | str, tokenizer_json: str) -> Colu
     def ids_of(texts: pa.Array) -> pa.Array:
         table = word_table(shared.value)
         out = []
-        for part in W.pieces(texts):
+        for part in W.pieces(texts, 4 << 20):
             ids, at = table.encode(part)
             out.append(pa.ListArray.from_arrays(pa.array(at, pa.int32()), pa.array(ids, pa.int32())))
         return pa.concat_arrays(out) if out else pa.array([], pa.list_(pa.int32()))
