@@ -32,6 +32,7 @@ def split_words(text: Column | str) -> Column:
 
 
 def count_words(words: Column) -> Column:
+    """How many words ``split_words`` gave; pass the column that holds them."""
     blank = (words[0] == "").cast("long") + ((F.size(words) > 1) & (F.element_at(words, -1) == "")).cast("long")
     return F.coalesce(F.when(words.isNotNull(), F.size(words) - blank), F.lit(0)).cast("long")
 
@@ -79,17 +80,22 @@ class _Phrases:
         ranked = known.withColumn("whole", whole).where("whole").drop("whole", "times")
         self.ranked = stored(ranked, "ranked")
 
-    def first(self) -> DataFrame:
-        return broadcast_if_small(self.ranked.where("rank = 1").drop("rank"), SMALL)
+    def places(self, rank: int) -> DataFrame:
+        """(doc, p, n, start): where each phrase would begin by its word of this rank."""
+        words = broadcast_if_small(self.ranked.where(F.col("rank") == rank).drop("rank"), SMALL)
+        begin = (F.col("pos") - F.col("offset")).alias("start")
+        return self.index.join(words, "term").select("doc", "p", "n", begin).where("start >= 0")
 
 
 def phrase_matches(items: DataFrame, docs: DataFrame, length: int = PHRASE) -> tuple[DataFrame, DataFrame]:
     """Exact matches (doc, p, start, n) of every phrase, and the (p, item_id) pairs."""
     known = _Phrases(items, docs, length)
-    begin = (F.col("pos") - F.col("offset")).alias("start")
-    places = stored(known.index.join(known.first(), "term").select("doc", "p", "n", begin).where("start >= 0"), "places")
+    rarest, second = known.places(1), known.places(2)
+    both = rarest.join(second, ["doc", "p", "n", "start"], "left_semi")
+    places = stored(rarest.where("n = 1").unionByName(both), "places")
     # Only documents with such a place matter from here on.
-    index = known.index.join(places.select("doc").distinct(), "doc", "left_semi")
+    near = broadcast_if_small(stored(places.select("doc").distinct(), "candidates"), SMALL)
+    index = known.index.join(near, "doc", "left_semi")
     others = broadcast_if_small(known.ranked.where("rank > 1").select("p", "offset", "term"), SMALL)
     expected = places.join(others, "p").select("doc", "p", "n", "start", (F.col("start") + F.col("offset")).alias("pos"), "term")
     found = expected.join(index, ["doc", "pos", "term"]).groupBy("doc", "p", "n", "start").agg(F.count(F.lit(1)).alias("k"))
@@ -102,7 +108,8 @@ def near_matches(items: DataFrame, docs: DataFrame, within: int = 20, length: in
     """(doc_id, item_id) where all different words of one of the item's phrases stand at most
     ``within`` words from an occurrence of its rarest word, in any order."""
     known = _Phrases(items, docs, length)
-    anchor = known.index.join(known.first(), "term").select("doc", "p", F.col("pos").alias("at"))
+    rarest = broadcast_if_small(known.ranked.where("rank = 1").select("p", "term"), SMALL)
+    anchor = known.index.join(rarest, "term").select("doc", "p", F.col("pos").alias("at"))
     terms = known.ranked.select("p", "term").distinct()
     needed = terms.groupBy("p").agg(F.count(F.lit(1)).alias("terms"))
     close = F.abs(F.col("pos") - F.col("at")) <= within
@@ -125,7 +132,8 @@ def contamination(docs: DataFrame, items: DataFrame, length: int = PHRASE) -> Da
     hit = matches.select("doc", F.explode(span).alias("pos")).distinct().groupBy("doc").agg(F.count(F.lit(1)).alias("n_hit"))
     pairs = matches.select("doc", "p").distinct().join(owners, "p").select("doc", F.col("item_id").cast("string")).distinct()
     found = pairs.groupBy("doc").agg(F.array_sort(F.collect_set("item_id")).alias("item_ids"))
-    rows = docs.select("doc_id", row_key().alias("doc"), count_words(split_words("text")).alias("n_words"))
+    split = docs.select("doc_id", row_key().alias("doc"), split_words("text").alias("words"))
+    rows = split.select("doc_id", "doc", count_words(F.col("words")).alias("n_words"))
     return rows.join(hit.join(found, "doc", "left"), "doc", "left").select(
         "doc_id",
         "n_words",
