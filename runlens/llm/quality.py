@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from runlens.llm import words as W
+from runlens.llm.storage import short_batches
 
 GOOD, BAD, ABSTAIN = 1, 0, 2
 REPEAT_WORDS = 8  # size of the word windows whose repeats count
@@ -214,5 +215,6 @@ def keep_good(docs: DataFrame) -> DataFrame:
     NULL and empty texts go, rows are judged one by one (repeated ones alike), and an empty
     table stays empty. Columns may have any names but ``_stats``.
     """
+    short_batches(docs.sparkSession)
     judged = docs.withColumn("_stats", text_stats("text"))
     return judged.where(is_kept(F.col("_stats"), learn_rules(judged, "_stats"))).drop("_stats")
