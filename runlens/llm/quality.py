@@ -80,7 +80,7 @@ def _count(texts: pa.Array) -> list[np.ndarray]:
     breaks = raw == 10
     line_at = np.unique(np.concatenate([np.flatnonzero(breaks) + 1, at[:-1]]))
     line_at = line_at[line_at < len(raw)]
-    line_end = np.append(line_at[1:], len(raw))
+    line_end = np.append(line_at[1:], len(raw))[: len(line_at)]
     line_text = np.searchsorted(at, line_at, "right") - 1
     line_end = line_end - (breaks[line_end - 1] & (line_end > line_at))
     has_word = np.searchsorted(starts, line_end) > np.searchsorted(starts, line_at)

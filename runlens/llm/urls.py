@@ -7,7 +7,6 @@ from a small table of labelled URLs. Parsing, features and scoring are DataFrame
 from __future__ import annotations
 
 import string
-from itertools import product
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import HashingTF
@@ -70,10 +69,17 @@ def _features(urls: DataFrame) -> DataFrame:
 
 
 def labelled_urls(spark: SparkSession) -> DataFrame:
-    """(url, label): made-up addresses of unwanted (1) and ordinary (0) sites, with the same
-    endings and paths on both sides so that only the names tell them apart."""
+    """(url, label): made-up addresses of unwanted (1) and ordinary (0) sites, some 650 rows.
+
+    Each name stands alone and beside ordinary ones, so that an unwanted name counts in any
+    company. Both sides have the same endings and paths: only the names tell them apart."""
     frames = ("http://{}.com/en/1", "https://www.{}.example.org/fr/page.html", "https://m.{}.net/de/", "http://{}.example.com/es/27")
-    rows = [(f.format(n), y) for names, y in ((UNWANTED, 1.0), (ORDINARY, 0.0)) for n, f in product(names, frames)]
+    rows = []
+    for names, label in ((UNWANTED, 1.0), (ORDINARY, 0.0)):
+        for i, name in enumerate(names):
+            beside = [ORDINARY[(i + k) % len(ORDINARY)] for k in (5, 11, 17, 23)]
+            hosts = [name, name, name, name, f"{name}-{beside[0]}", f"{beside[1]}-{name}", f"{name}{beside[2]}", f"{beside[3]}{name}"]
+            rows += [(frames[(i + k) % len(frames)].format(host), label) for k, host in enumerate(hosts)]
     return spark.createDataFrame(rows, "url string, label double")
 
 
