@@ -28,8 +28,9 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names for checkpoints.
 
     It is read from the session (``spark.checkpoint.dir`` or the context's checkpoint
-    directory). Only when neither is set, as in a local test session, a private folder
-    is created and registered so that ``DataFrame.checkpoint`` works.
+    directory). When neither is set, a local session gets a private folder, registered so
+    that ``DataFrame.checkpoint`` works; on a cluster, where machines share no such folder,
+    it is an error.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -39,6 +40,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     if configured:
         sc.setCheckpointDir(configured)
         return sc.getCheckpointDir() or configured
+    if not sc.master.startswith("local"):
+        raise RuntimeError("set spark.checkpoint.dir to a folder that all machines share")
     local = tempfile.mkdtemp(prefix="runlens-ckpt-")
     sc.setCheckpointDir(local)
     return sc.getCheckpointDir() or local

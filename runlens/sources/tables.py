@@ -98,9 +98,10 @@ def cluster_raw(raw: DataFrame, path: str, mode: str = "overwrite") -> None:
     ``event_time_utc`` (NULL last).
 
     Rows are range-partitioned on (category_key, event_time_utc) before the write, so a
-    dominant category is spread over many tasks instead of landing in one.
+    dominant category is spread over many tasks instead of landing in one. A blank category
+    shares the partition of NULL ones, since folder names can't tell them apart.
     """
-    keyed = with_category_key(raw)
+    keyed = with_category_key(raw).withColumn("category_key", F.nullif("category_key", F.lit("")))
     order = [F.col("category_key").asc_nulls_last(), F.col("event_time_utc").asc_nulls_last()]
     (
         keyed.repartitionByRange(*order)
