@@ -15,11 +15,40 @@ from pyspark.sql import functions as F
 _INTEGER_TEXT = r"^[+-]?[0-9]+$"
 _CONTAINER_START = r"^\s*[\[{]"
 
+# Standard JSON only, with strings of any length (the default ends at 20 million characters).
+_OPTIONS = {"maxStringLen": str(2**31 - 1), "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
+
+def _whole_document(text: Column, kind: str, is_end, value) -> Column:
+    """``value`` of the one JSON document that ``text`` consists of, read as ``kind``.
+
+    The parser stops at the end of a document and ignores what follows. So the text is read
+    as the first of two array elements: anything after the document breaks the array or
+    keeps the end mark from being the second one. The one-element array around the parse
+    lets both checks share it.
+    """
+    read = F.from_json(F.concat(F.lit("["), text, F.lit(',{"end":true}]')), f"array<{kind}>", _OPTIONS)
+
+    def checked(a: Column) -> Column:
+        return F.when((F.size(a) == 2) & is_end(F.get(a, F.lit(1))), value(F.get(a, F.lit(0))))
+
+    return F.get(F.transform(F.array(read), checked), F.lit(0))
+
 
 def parse_json(col: Column | str) -> Column:
-    """Text to VARIANT; NULL for NULL or malformed text."""
+    """Text to VARIANT; NULL for NULL or malformed text, also for text after the document."""
     c = F.col(col) if isinstance(col, str) else col
-    return F.try_parse_json(c)
+    return _whole_document(c, "variant", lambda e: F.try_variant_get(e, "$.end", "boolean"), lambda v: v)
+
+
+def parse_records(line: Column) -> Column:
+    """The ``records`` array of a JSON object as VARIANT elements; NULL without one.
+
+    Each element is a value of its own, so the size limit of VARIANT holds for a record and
+    not for the line.
+    """
+    kind = "struct<records:array<variant>,end:boolean>"
+    return _whole_document(line, kind, lambda e: e["end"], lambda v: v["records"])
 
 
 def parsed_column(df, text: Column, name: str = "_v"):
@@ -45,6 +74,15 @@ def json_scalar(v: Column, path: str) -> Column:
     return F.when(~kind.isin("O", "A"), F.try_variant_get(node, "$", "string"))
 
 
+def json_number_text(v: Column, path: str) -> Column:
+    """``json_scalar`` for a number that must be whole: 12.0 stays apart from 12.
+
+    VARIANT keeps an integer as BIGINT and 12.0 as a decimal without a fraction."""
+    text = json_scalar(v, path)
+    is_decimal = F.schema_of_variant(_node(v, path)).startswith("DECIMAL")
+    return F.when(is_decimal & ~text.contains("."), F.concat(text, F.lit(".0"))).otherwise(text)
+
+
 def first_scalar(v: Column, paths: Iterable[str]) -> Column:
     """First present scalar among ``paths``, in order. An empty string is present."""
     return F.coalesce(*[json_scalar(v, p) for p in paths])
@@ -58,7 +96,7 @@ def json_fragment(v: Column, path: str) -> Column:
 
 def container_text(text: Column) -> Column:
     """``text`` itself when it is a valid JSON object or array, else NULL."""
-    return F.when(text.rlike(_CONTAINER_START) & F.try_parse_json(text).isNotNull(), text)
+    return F.when(text.rlike(_CONTAINER_START) & parse_json(text).isNotNull(), text)
 
 
 def strict_integer(text: Column, type_name: str) -> Column:

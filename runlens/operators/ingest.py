@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from runlens.functions.cache import per_context
-from runlens.functions.json import json_scalar, parse_json, strict_integer
+from runlens.functions.json import json_number_text, json_scalar, parse_records, strict_integer
 from runlens.functions.time import read_utc_millis
 from runlens.operators.keys import with_dense_ids
 
@@ -30,6 +30,12 @@ def record_field(rec: Column, key: str) -> Column:
     return F.coalesce(json_scalar(rec, f"$.{key}"), json_scalar(rec, f"$.{_pascal(key)}"))
 
 
+def record_integer(rec: Column, key: str) -> Column:
+    """``record_field`` as a whole number; NULL for one sent with a fraction, even .0."""
+    spellings = [json_number_text(rec, f"$.{k}") for k in (key, _pascal(key))]
+    return strict_integer(F.coalesce(*spellings), "bigint")
+
+
 def decode_envelopes(lines: DataFrame, as_text: bool = True) -> DataFrame:
     """Lines holding a JSON object whose ``records`` is an array (empty included).
 
@@ -37,7 +43,7 @@ def decode_envelopes(lines: DataFrame, as_text: bool = True) -> DataFrame:
     null ``records``) gives no row and no error. ``records`` is the array of elements,
     as JSON text (``as_text``) or as VARIANT for further work; ``n_records`` its length.
     """
-    arr = F.try_variant_get(parse_json(F.col("value")), "$.records", "array<variant>")
+    arr = parse_records(F.col("value"))
     out = lines.withColumn("_records", arr).where(F.col("_records").isNotNull())
     out = out.withColumn("n_records", F.size("_records").cast("int"))
     records = F.transform("_records", lambda x: F.to_json(x)) if as_text else F.col("_records")
@@ -88,7 +94,7 @@ def project_record(rec: Column) -> list[Column]:
         record_field(rec, "operationName").alias("operation_name"),
         record_field(rec, "level").alias("level"),
         record_field(rec, "status").alias("status"),
-        strict_integer(record_field(rec, "durationMs"), "bigint").alias("duration_ms"),
+        record_integer(rec, "durationMs").alias("duration_ms"),
         F.to_json(rec).alias("payload_json"),
     ]
 
@@ -136,6 +142,6 @@ def records_from_messages(messages: DataFrame, keep: list[str] | None = None) ->
     from runlens.sources.messages import distinct_messages, split_lines
 
     lines = split_lines(distinct_messages(messages), keep=keep if keep is not None else [])
-    arr = F.try_variant_get(parse_json(F.col("value")), "$.records", "array<variant>")
+    arr = parse_records(F.col("value"))
     envelopes = lines.withColumn("records", arr).drop("value")
     return flatten_records(envelopes)

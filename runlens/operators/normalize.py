@@ -16,6 +16,7 @@ from runlens.functions.json import (
     container_text,
     first_scalar,
     json_fragment,
+    json_number_text,
     json_scalar,
     parse_json,
     parsed_column,
@@ -93,7 +94,7 @@ def _first_time(v: Column, keys: tuple[str, ...]) -> Column:
 def _string_fragment(v: Column, key: str) -> tuple[Column, Column]:
     """A top-level string holding a JSON object or array: (its text, its VARIANT)."""
     text = json_scalar(v, f"$.{key}")
-    parsed = F.try_parse_json(text)
+    parsed = parse_json(text)
     valid = text.rlike(r"^\s*[\[{]") & parsed.isNotNull()
     return F.when(valid, text), F.when(valid, parsed)
 
@@ -160,9 +161,9 @@ def _derived_fields() -> tuple:
         F.when(F.col("StartUtc").isNotNull() & end.isNotNull()
                & (end > F.lit(PLACEHOLDER_END_BEFORE).cast("timestamp_ntz")),
                whole_seconds_between(F.col("StartUtc"), end)).alias("DurationSecDerived"),
-        strict_integer(json_scalar(out, "$.rowsCopied"), "bigint").alias("RowsCopied"),
-        strict_integer(json_scalar(out, "$.copyDuration"), "int").alias("CopyDurationSec"),
-        strict_integer(json_scalar(out, "$.executionDetails[0].profile.queue.duration"),
+        strict_integer(json_number_text(out, "$.rowsCopied"), "bigint").alias("RowsCopied"),
+        strict_integer(json_number_text(out, "$.copyDuration"), "int").alias("CopyDurationSec"),
+        strict_integer(json_number_text(out, "$.executionDetails[0].profile.queue.duration"),
                        "int").alias("QueuingDurationSec"),
         first_scalar(err, ["$.message", "$.Message", "$.details"]).alias("ErrorMessage"),
     )

@@ -4,7 +4,7 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
-from runlens.functions.json import container_text, json_fragment, json_scalar, strict_integer
+from runlens.functions.json import container_text, json_fragment, json_number_text, json_scalar, parse_json, strict_integer
 from runlens.functions.time import read_utc_millis, read_wall_time, whole_seconds_between
 
 
@@ -33,6 +33,23 @@ def test_json_fragment_and_container_text(spark):
     assert _one(spark, container_text(F.col("x")), "{broken") is None
 
 
+def test_parse_json_takes_one_whole_document(spark):
+    parsed = F.to_json(parse_json(F.col("x")))
+    for text in ('{"a":1}', ' [1,2] ', '"x"', "null", "12"):
+        assert _one(spark, parsed, text) == text.strip()
+    # Deliberately broken documents, made up for the test.
+    broken = ['{"a":1} junk', '{"a":1}{"b":2}', '{"a":1},{"b":2}', '{"a":1}]', '{"a":1}}', "{'a':1}", "NaN", "[1", "", " "]
+    for text in [*broken, None]:
+        assert _one(spark, parsed, text) is None, text
+    assert _one(spark, container_text(F.col("x")), '{"a":1} junk') is None
+
+
+def test_numbers_sent_with_a_fraction_are_not_whole(spark):
+    whole = strict_integer(json_number_text(parse_json(F.col("x")), "$.n"), "bigint")
+    for sent, want in {"12": 12, '"12"': 12, "12.0": None, "1.5": None, "1e3": None, "null": None}.items():
+        assert _one(spark, whole, f'{{"n":{sent}}}') == want, sent
+
+
 def test_read_wall_time_cases(spark):
     cases = {
         "2026-03-05T17:15:33.0807360Z": dt.datetime(2026, 3, 5, 17, 15, 33, 80736),

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from runlens.operators import ingest as ops
 from runlens.operators.keys import with_dense_ids
+from runlens.operators.normalize import unwrapped_payload
 from runlens.plans.ingest import landing_rows
 from runlens.sources.messages import read_messages
 from tests.helpers import messages
@@ -33,6 +34,23 @@ def test_decode_envelopes_skips_malformed_lines(spark):
     assert got == {1: (0, []), 7: (4, [{"a": 1}, 2, "s", None])}
 
 
+def test_text_after_an_envelope_makes_the_line_malformed(spark):
+    # Made-up lines for the test.
+    lines = [_env({"a": 1}) + " trailing", _env({"a": 1}) + _env({"b": 2}), _env({"c": 3}) + "  "]
+    df = messages(spark, [(0, i, line) for i, line in enumerate(lines)])
+    assert [r.records for r in ops.decode_envelopes(read_messages(df)).collect()] == [['{"c":3}']]
+
+
+def test_very_large_lines_and_payloads_are_read_whole(spark):
+    letter = F.col("id").cast("string")  # from the row, or the optimizer would put the text into the plan
+    record = F.concat(F.lit('{"a":"'), F.repeat(letter, 1_000_000), F.lit('"}'))
+    line = F.concat(F.lit('{"records":['), F.array_join(F.array_repeat(record, 140), ","), F.lit("]}"))
+    lines = spark.range(1).select(line.alias("value"))
+    assert ops.decode_envelopes(lines, as_text=False).select("n_records").first()[0] == 140
+    wrapped = F.concat(F.lit('"'), F.repeat(letter, 25_000_000), F.lit('"'))
+    assert spark.range(1).select(F.length(unwrapped_payload(wrapped))).first()[0] == 25_000_000
+
+
 def test_derive_source_cases(spark):
     # (record, expected source); made-up records for the test.
     cases = [
