@@ -111,6 +111,17 @@ def near_links(prints: DataFrame, radius: int) -> DataFrame:
     return pairs(few).unionByName(pairs(again)).distinct()
 
 
+def _groups(rows: DataFrame, first: Column, radius: int) -> tuple[DataFrame, DataFrame]:
+    """(f, component) of every fingerprint of ``rows``, and (component, first) with the smallest
+    value of ``first`` in each component."""
+    prints = rows.groupBy(F.col("fingerprint").alias("f")).agg(F.min(first).alias("first"))
+    member = components(near_links(prints.select("f"), radius))
+    named = prints.join(member, prints.f == member.node, "left").select(
+        "f", "first", F.coalesce("component", "f").alias("component")
+    )
+    return named.select("f", "component"), named.groupBy("component").agg(F.min("first").alias("first"))
+
+
 def near_duplicates(docs: DataFrame, shingle: int = 3, radius: int = 2) -> DataFrame:
     """doc_id, fingerprint (bigint) and component_id of every document: the smallest doc_id
     that links of at most ``radius`` differing bits reach, itself included.
@@ -121,20 +132,20 @@ def near_duplicates(docs: DataFrame, shingle: int = 3, radius: int = 2) -> DataF
     and further columns are left out.
     """
     rows = stored(docs.select("doc_id", fingerprint("text", shingle).alias("fingerprint")), "fingerprints")
-    prints = rows.groupBy(F.col("fingerprint").alias("f")).agg(F.min("doc_id").alias("first_id"))
-    member = components(near_links(prints.select("f"), radius))
-    named = prints.join(member, prints.f == member.node, "left").select(
-        "f", "first_id", F.coalesce("component", "f").alias("component")
-    )
-    smallest = named.groupBy("component").agg(F.min("first_id").alias("component_id"))
-    by_print = named.join(smallest, "component").select(F.col("f").alias("fingerprint"), "component_id")
+    named, smallest = _groups(rows, F.col("doc_id"), radius)
+    by_print = named.join(smallest, "component").select(F.col("f").alias("fingerprint"), F.col("first").alias("component_id"))
     return rows.join(by_print, "fingerprint").select("doc_id", "fingerprint", "component_id")
 
 
 def keep_one(docs: DataFrame, shingle: int = 3, radius: int = 2) -> DataFrame:
     """One document of each group of near-duplicates, the one with the smallest doc_id, with
     all its columns. Of repeated rows one stays; a row without a doc_id only stays if its
-    whole group has none, and then one row of the group does."""
-    found = near_duplicates(docs, shingle, radius)
-    ids = found.select("component_id").distinct()
-    return docs.join(ids, docs.doc_id.eqNullSafe(ids.component_id), "left_semi").dropDuplicates(["doc_id"])
+    whole group has none, and then one row of the group does. Groups never mix, whether their
+    rows share a doc_id or have none."""
+    digest = F.xxhash64(docs.text)
+    rows = docs.select("doc_id", digest.alias("digest"), fingerprint("text", shingle).alias("fingerprint"))
+    first = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "digest")
+    _, chosen = _groups(stored(rows, "fingerprints"), first, radius)
+    chosen = chosen.select(F.col("first.doc_id").alias("chosen_id"), F.col("first.digest").alias("chosen_digest"))
+    same = [docs.doc_id.eqNullSafe(chosen.chosen_id), digest == chosen.chosen_digest]
+    return docs.join(chosen, same, "left_semi").dropDuplicates(["doc_id", "text"])

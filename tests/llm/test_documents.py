@@ -11,6 +11,7 @@ import xxhash
 from pyspark.sql import functions as F
 
 from runlens.llm import components, licenses, quality, repeats, simhash
+from tests.llm.conftest import prose
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
@@ -101,11 +102,20 @@ def test_near_duplicates_of_odd_rows(odd, no_docs):
     assert groups[7, passage] == groups[6, passage] == groups[None, passage] == 6
     assert groups[0, 0] == groups[1, 0] == groups[2, 0] == groups[None, 0] == 0
     kept = simhash.keep_one(odd)
-    ids = [r.doc_id for r in kept.collect()]
-    assert kept.columns == odd.columns and len(ids) == len(set(ids)) and 6 in ids and 7 not in ids and None not in ids
+    # Two different texts have the id 9.
+    assert kept.columns == odd.columns and sorted(r.doc_id for r in kept.collect()) == [0, 3, 4, 5, 6, 8, 9, 9, 10, 12, 13, 14, 15]
     assert simhash.near_duplicates(no_docs).count() == simhash.keep_one(no_docs).count() == 0
 
 
+def test_different_texts_stay_whatever_their_ids(spark):
+    texts = [prose(seed, 80) for seed in range(20, 26)]
+    rows = [(None, t) for t in texts[:3]] + [(None, texts[0]), (7, texts[3]), (7, texts[4])]
+    rows += [(8, texts[5]), (8, texts[5]), (None, texts[5]), (9, texts[5])]
+    kept = simhash.keep_one(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()
+    assert sorted(r.text for r in kept if r.doc_id is None) == sorted(texts[:3])
+    assert sorted((r.doc_id, r.text) for r in kept if r.doc_id) == sorted([(7, texts[3]), (7, texts[4]), (8, texts[5])])
+
+
 def without_repeats(rows: list[tuple]) -> dict:
     """id -> (words, words left), with every window of 50 words compared as it stands."""
     words = {i: WORD.findall(t or "") for i, t in rows}
