@@ -92,13 +92,14 @@ def phrase_matches(items: DataFrame, docs: DataFrame, length: int = PHRASE) -> t
     known = _Phrases(items, docs, length)
     rarest, second = known.places(1), known.places(2)
     both = rarest.join(second, ["doc", "p", "n", "start"], "left_semi")
-    places = stored(rarest.where("n = 1").unionByName(both), "places")
+    # Repeated rows share their key, so each of their places and postings comes several times.
+    places = stored(rarest.where("n = 1").unionByName(both).distinct(), "places")
     # Only documents with such a place matter from here on.
     near = broadcast_if_small(stored(places.select("doc").distinct(), "candidates"), SMALL)
     index = known.index.join(near, "doc", "left_semi")
     others = broadcast_if_small(known.ranked.where("rank > 1").select("p", "offset", "term"), SMALL)
     expected = places.join(others, "p").select("doc", "p", "n", "start", (F.col("start") + F.col("offset")).alias("pos"), "term")
-    found = expected.join(index, ["doc", "pos", "term"]).groupBy("doc", "p", "n", "start").agg(F.count(F.lit(1)).alias("k"))
+    found = expected.join(index, ["doc", "pos", "term"]).groupBy("doc", "p", "n", "start").agg(F.count_distinct("pos").alias("k"))
     several = found.where("k = n - 1").drop("k")
     single = places.where("n = 1").select("doc", "p", "n", "start")
     return stored(several.unionByName(single), "matches"), known.items

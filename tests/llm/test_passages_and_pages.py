@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import re
 
+from pyspark.sql import functions as F
+
 from runlens.llm import decontaminate, pages, urls
 
 WORD = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
@@ -14,7 +16,10 @@ def words_of(text: str | None) -> list[str]:
 
 
 def test_copied_phrases_match_brute_force(spark, unique_odd):
-    texts = {r.doc_id: r.text for r in unique_odd.collect()}
+    copied = unique_odd.where("doc_id = 9")
+    unnamed = copied.withColumn("doc_id", F.lit(None).cast("bigint"))
+    docs = unique_odd.unionByName(copied).unionByName(unnamed).unionByName(unnamed)
+    texts = {r.doc_id: r.text for r in docs.collect()}
     whole = words_of(texts[9])
     items = [
         ("i1", " ".join(whole[20:45])), ("i10", "Two, WORDS!"), ("i2", "one"), ("i3", None), ("i4", "..."), ("i1", "one"),
@@ -23,8 +28,8 @@ def test_copied_phrases_match_brute_force(spark, unique_odd):
     phrases = {
         (i, tuple(w[k : k + 10])) for i, t in items for w in [words_of(t)] if w for k in range(max(1, len(w) - 9))
     }
-    got = decontaminate.contamination(unique_odd, spark.createDataFrame(items, "item_id string, text string")).collect()
-    assert len(got) == len(texts)
+    got = decontaminate.contamination(docs, spark.createDataFrame(items, "item_id string, text string")).collect()
+    assert len(got) == len(texts) + 2
     for row in got:
         words = words_of(texts[row.doc_id])
         hit, found = set(), set()
