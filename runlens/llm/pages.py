@@ -126,16 +126,15 @@ def page_lines(html: str) -> list[tuple[str, int, int, bool]]:
 def main_text(html: str | None) -> str:
     """The article of a page: its blocks in page order, joined by an empty line.
 
-    Where a page marks its articles, only those are looked at, and one too short to surge
-    anywhere counts as running text."""
+    Where a page marks its articles, they are kept whole, however short their blocks are."""
     lines = page_lines(html or "")
     marked = [line for line in lines if line[3]]
-    lines = marked or lines
-    surge = min(SURGE, sum(n for _, n, _, _ in lines)) if marked else SURGE
+    if marked:
+        return "\n\n".join(text for text, _, _, _ in marked)
     kept = set()
     for i in range(len(lines)):
         window = lines[i : i + WINDOW]
-        if sum(n for _, n, _, _ in window) >= surge:
+        if sum(n for _, n, _, _ in window) >= SURGE:
             kept.update(section for _, n, section, _ in window if n)
     return "\n\n".join(text for text, _, section, _ in lines if section in kept)
 

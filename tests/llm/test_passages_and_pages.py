@@ -73,6 +73,12 @@ def test_article_without_the_rest_of_the_page():
     assert pages.main_text(page) == f"A & B\n\n{STORY}\n\nShort.\n\n{STORY} Next – line"
 
 
+def test_marked_article_of_short_blocks_stays_whole():
+    verses = [f"Verse {i} is a short one." for i in range(12)]
+    page = "<body><nav><p>Menu</p></nav><article>" + "".join(f"<p>{v}</p>" for v in verses) + "</article><p>Imprint</p></body>"
+    assert pages.main_text(page) == "\n\n".join(verses)
+
+
 def test_odd_pages(spark):
     html = [None, "", "<", "<p", "<!-- open", "</p></div>", "<div " * 2000, "<p>" + STORY * 20, "<b>" * 3000 + "x", "plain " * 100]
     rows = spark.createDataFrame([(h,) for h in html], "html string")
