@@ -14,7 +14,10 @@ from __future__ import annotations
 
 from bisect import bisect_left
 from collections import Counter
+from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cache
+from importlib.resources import files
 
 import numpy as np
 import pyarrow as pa
@@ -24,6 +27,7 @@ from pyspark.sql import functions as F
 from runlens.llm import words as W
 
 COVERAGE = 0.8
+FULL_TEXT = 500  # words from which a match is a license's full text, not a notice
 FOUND = "array<struct<license:string,coverage:double,first_word:bigint,last_word:bigint>>"
 
 _GAPS = np.array([b < 128 and not chr(b).isalnum() for b in range(256)])
@@ -32,18 +36,69 @@ _LOWER = np.array([ord(chr(b).lower()) if b < 128 else b for b in range(256)], n
 
 @dataclass(frozen=True)
 class Template:
-    """``names``: words without which a text isn't this license, however much of it matches."""
+    """``names``: words without which a text isn't this license, however much of it matches.
+    ``others``: words that make a passage the notice of another license."""
 
     license: str
     text: str
     names: tuple[str, ...] = ()
+    others: tuple[str, ...] = ()
+
+
+def _full_text(name: str) -> str:
+    return files("runlens.llm").joinpath("license_texts", f"{name}.txt").read_text("utf-8")
+
+
+def _creative_commons() -> Iterator[Template]:
+    """Notices of the six licenses, by their full names and by their short ones."""
+    terms = {"NC": "NonCommercial", "SA": "ShareAlike", "ND": "NoDerivatives"}
+    for chosen in ((), ("SA",), ("ND",), ("NC",), ("NC", "SA"), ("NC", "ND")):
+        short, full = "-".join(["BY", *chosen]), "-".join(["Attribution", *(terms[t] for t in chosen)])
+        others = tuple(w for t in terms if t not in chosen for w in (t, terms[t]))
+        names = ("creative", "commons", "attribution", *(terms[t] for t in chosen))
+        yield Template(f"CC-{short}", f"Licensed under CC {short} 4.0", ("cc", *short.split("-")), others)
+        yield Template(f"CC-{short}", f"under the Creative Commons {full} License", names, others)
+        notice = f"licensed under a Creative Commons {full} 4.0 License"
+        yield Template(f"CC-{short}", notice, names, others)
+
+
+def _gnu() -> Iterator[Template]:
+    """Notices of the GNU licenses: the usual file header, and the name in a sentence."""
+    for license, kind in (("GPL", ""), ("LGPL", "Lesser "), ("AGPL", "Affero ")):
+        names = ("gnu", "general", *kind.split())
+        others = tuple({"lesser", "affero"} - {kind.strip().lower()})
+        yield Template(license, f"under the terms of the GNU {kind}General Public License", names, others)
+        yield Template(license, f"This work is licensed under the GNU {kind}General Public License, version 3", names, others)
+        yield Template(
+            license,
+            "This program is free software: you can redistribute it and/or modify it under the terms of the GNU "
+            f"{kind}General Public License as published by the Free Software Foundation, either version 3 of the License, "
+            "or (at your option) any later version",
+            names,
+            others,
+        )
 
 
 TEMPLATES = (
+    *_gnu(),
+    *_creative_commons(),
+    *(Template(name.split("-")[0], _full_text(name)) for name in ("GPL-1", "GPL-2", "GPL-3", "LGPL-2", "LGPL-2.1", "LGPL-3")),
+    *(Template(name.split("-")[0], _full_text(name)) for name in ("GFDL-1.2", "GFDL-1.3", "Artistic", "BSD")),
+    *(Template(name, _full_text(name)) for name in ("Apache-2.0", "MPL-1.1", "MPL-2.0", "CC0-1.0")),
+    Template(
+        "MPL-2.0",
+        "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL was not "
+        "distributed with this file, You can obtain one at http://mozilla.org/MPL/2.0/",
+        ("mozilla",),
+    ),
+    Template(
+        "MPL-1.1",
+        "The contents of this file are subject to the Mozilla Public License Version 1.1 (the License); you may not use "
+        "this file except in compliance with the License",
+        ("mozilla",),
+    ),
     Template("MIT", "Released under the MIT License", ("mit",)),
     Template("Apache-2.0", "Licensed under the Apache License, Version 2.0", ("apache",)),
-    Template("GPL", "This work is licensed under the GNU General Public License, version 3", ("gnu", "general")),
-    Template("CC-BY-NC", "Licensed under CC BY-NC 4.0", ("cc", "nc")),
     Template(
         "MIT",
         "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated "
@@ -112,11 +167,17 @@ def _words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return W.word_hashes(raw, starts, ends), word_at
 
 
-def _stretches(words: np.ndarray, word_at: np.ndarray, template: np.ndarray, need: int):
+@cache
+def _template_words(text: str) -> np.ndarray:
+    return _words(pa.array([text]))[0]
+
+
+def _stretches(words: np.ndarray, word_at: np.ndarray, likely: np.ndarray, template: np.ndarray, need: int):
     """(text, first word, end) of stretches with at least ``need`` words of the template. They
-    begin at every multiple of the template's length."""
+    begin at every multiple of the template's length. ``likely``: positions of all words that
+    any template has."""
     size = len(template)
-    hits = np.flatnonzero(np.isin(words, template))
+    hits = likely[np.isin(words[likely], template)]
     text = np.searchsorted(word_at, hits, "right") - 1
     # Blocks of the template's length, numbered so that those of two texts never adjoin.
     block = (hits - word_at[text]) // size + (word_at[text] // size + 2 * text)
@@ -129,34 +190,40 @@ def _stretches(words: np.ndarray, word_at: np.ndarray, template: np.ndarray, nee
 
 
 def find_in(texts: pa.Array, templates: tuple[Template, ...], least: float) -> list[list[dict]]:
-    """The matches in each text, in text order; of overlapping ones of a license the best."""
+    """The matches in each text, in text order; of overlapping ones of a license the longest. What a
+    license's full text says of other licenses is part of that text."""
     words, word_at = _words(texts)
-    found: list[list[dict]] = [[] for _ in range(len(texts))]
+    found: list[list[tuple[int, dict]]] = [[] for _ in range(len(texts))]
+    known = np.unique(np.concatenate([_template_words(t.text) for t in templates])) if templates else words[:0]
+    likely = np.flatnonzero(np.isin(words, known))
     for template in templates:
-        own, _ = _words(pa.array([template.text]))
-        names, _ = _words(pa.array([" ".join(template.names)]))
+        own = _template_words(template.text)
+        others = _template_words(" ".join(template.others))
         need = int(np.ceil(least * len(own)))
-        names = set(names.tolist())
-        for text, start, end in _stretches(words, word_at, own, need):
+        names = set(_template_words(" ".join(template.names)).tolist())
+        for text, start, end in _stretches(words, word_at, likely, own, need):
             here = words[start:end].tolist()
             pairs = align(own.tolist(), here)
             if len(pairs) < need or not names <= {here[j] for _, j in pairs}:
                 continue
+            # The word that tells two licenses apart may follow the last one that matched.
+            passage = words[start + pairs[0][1] : min(start + pairs[-1][1] + 3, int(word_at[text + 1]))]
+            if np.isin(passage, others).any():
+                continue
             first = start + pairs[0][1] - int(word_at[text])
             last = start + pairs[-1][1] - int(word_at[text])
-            found[text].append(
-                {"license": template.license, "coverage": len(pairs) / len(own), "first_word": first, "last_word": last}
-            )
+            match = {"license": template.license, "coverage": len(pairs) / len(own), "first_word": first, "last_word": last}
+            found[text].append((len(pairs), match))
     return [_best(matches) for matches in found]
 
 
-def _best(matches: list[dict]) -> list[dict]:
-    out: list[dict] = []
-    for m in sorted(matches, key=lambda m: (-m["coverage"], m["first_word"] - m["last_word"], m["first_word"])):
-        apart = (o["license"] != m["license"] or o["last_word"] < m["first_word"] or m["last_word"] < o["first_word"] for o in out)
-        if all(apart):
-            out.append(m)
-    return sorted(out, key=lambda m: (m["first_word"], m["license"]))
+def _best(matches: list[tuple[int, dict]]) -> list[dict]:
+    out: list[tuple[int, dict]] = []
+    for n, m in sorted(matches, key=lambda x: (-x[0], -x[1]["coverage"], x[1]["last_word"] - x[1]["first_word"], x[1]["first_word"])):
+        over = [(k, o) for k, o in out if o["first_word"] <= m["last_word"] and m["first_word"] <= o["last_word"]]
+        if not any(o["license"] == m["license"] or k >= FULL_TEXT > n for k, o in over):
+            out.append((n, m))
+    return sorted((m for _, m in out), key=lambda m: (m["first_word"], m["license"]))
 
 
 def scan_licenses(docs: DataFrame, templates: tuple[Template, ...] = TEMPLATES, least: float = COVERAGE) -> DataFrame:

@@ -7,6 +7,7 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import xxhash
 from pyspark.sql import functions as F
 
@@ -166,6 +167,31 @@ def test_license_texts_are_found_despite_changes(spark, odd, no_docs):
     assert licenses.scan_licenses(odd).count() == licenses.scan_licenses(no_docs).count() == 0
 
 
+def test_usual_notices_and_full_texts_name_their_license():
+    notices = {
+        "This program is free software; you can redistribute it and/or modify it under the terms of the GNU General Public "
+        "License as published by the Free Software Foundation; either version 2 of the License, or any later version.": "GPL",
+        "This library is free software: you can redistribute it and/or modify it under the terms of the GNU Lesser General "
+        "Public License as published by the Free Software Foundation, either version 2.1 of the License.": "LGPL",
+        "Foo is distributed under the terms of the GNU Affero General Public License.": "AGPL",
+        "This file is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL was not distributed with "
+        "this file, you can obtain one at https://mozilla.org/MPL/2.0/.": "MPL-2.0",
+        "Text is available under the Creative Commons Attribution-ShareAlike License; other terms may apply.": "CC-BY-SA",
+        "This article is licensed under a Creative Commons Attribution 3.0 Unported License.": "CC-BY",
+        "Photos are licensed under CC BY-SA 4.0 unless noted": "CC-BY-SA",
+        "Photos are licensed under CC BY 4.0 unless noted": "CC-BY",
+        "Photos are licensed under CC BY-NC 4.0 unless noted": "CC-BY-NC",
+    }
+    for ahead in range(0, 40, 3):
+        texts = pa.array(["word " * ahead + n for n in notices])
+        found = licenses.find_in(texts, licenses.TEMPLATES, licenses.COVERAGE)
+        assert [{m["license"] for m in ms} for ms in found] == [{name} for name in notices.values()]
+    whole = [t for t in licenses.TEMPLATES if len(t.text) > 5000]
+    bodies = pa.array([" ".join(t.text.split()[100:]) for t in whole])
+    for template, ms in zip(whole, licenses.find_in(bodies, licenses.TEMPLATES, licenses.COVERAGE), strict=True):
+        assert template.license == max(ms, key=lambda m: m["last_word"] - m["first_word"])["license"]
+
+
 def test_alignment_ascends_on_both_sides():
     r = random.Random(8)
     for _ in range(200):
