@@ -160,6 +160,16 @@ def align(a: list, b: list) -> list[tuple[int, int]]:
     return sorted(pairs)
 
 
+def _align_one(own: list, here: list, need: int) -> list[tuple[int, int]]:
+    """Align a template with one copy of it. Where copies follow each other no word is unique, so
+    each place where the template may begin is then tried by itself."""
+    pairs = align(own, here)
+    if len(pairs) < need <= (Counter(own) & Counter(here)).total():
+        for j in (j for j, word in enumerate(here[: len(own) + 1]) if word == own[0]):
+            pairs = max(pairs, [(i, j + k) for i, k in align(own, here[j : j + len(own)])], key=len)
+    return pairs
+
+
 def _words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     raw, at = W.utf8(texts)
     raw = _LOWER[raw]
@@ -203,7 +213,7 @@ def find_in(texts: pa.Array, templates: tuple[Template, ...], least: float) -> l
         names = set(_template_words(" ".join(template.names)).tolist())
         for text, start, end in _stretches(words, word_at, likely, own, need):
             here = words[start:end].tolist()
-            pairs = align(own.tolist(), here)
+            pairs = _align_one(own.tolist(), here, need)
             if len(pairs) < need or not names <= {here[j] for _, j in pairs}:
                 continue
             # The word that tells two licenses apart may follow the last one that matched.

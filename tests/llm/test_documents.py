@@ -192,6 +192,13 @@ def test_usual_notices_and_full_texts_name_their_license():
         assert template.license == max(ms, key=lambda m: m["last_word"] - m["first_word"])["license"]
 
 
+def test_each_of_many_copies_in_a_row_is_found():
+    notice = next(t.text for t in licenses.TEMPLATES if t.license == "ISC") + " "
+    texts = pa.array(["word " * ahead + notice * 5 for ahead in range(0, 33, 4)])
+    for ms in licenses.find_in(texts, licenses.TEMPLATES, licenses.COVERAGE):
+        assert [(m["license"], m["coverage"]) for m in ms] == [("ISC", 1.0)] * 5
+
+
 def test_alignment_ascends_on_both_sides():
     r = random.Random(8)
     for _ in range(200):
