@@ -26,12 +26,18 @@ _LABEL = re.compile(r"(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+
 _WORD = re.compile(r"[a-z]+")
 
 RAW = frozenset("script style noscript template title textarea iframe svg math object canvas".split())
-NOT_ARTICLE = frozenset("nav footer aside form button select dialog menu head".split())
+NOT_ARTICLE = frozenset("nav footer aside button select dialog menu head".split())
 LABELS = frozenset(
     "ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments consent cookie cookies disqus "
     "footer menu nav navbar navigation newsletter notice popup promo related replies respond share sharing sidebar "
     "social sponsor sponsored subscribe toolbar widget".split()
 )
+# Words that may stand beside a label in a name such as site-footer. A name with any other word,
+# such as has-sidebar or no-comments, tells how a page is laid out.
+BESIDE_LABELS = frozenset(
+    "area bar block body bottom box btn button buttons container form global inner items left link links list main media "
+    "message page posts primary right section signup site slot top unit wrap wrapper".split()
+)
 SECTIONS = frozenset("body article main section div td center".split())
 ARTICLES = frozenset("article main".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
@@ -43,19 +49,26 @@ INLINE = frozenset(
 ENDED_BY_NEXT = {"p": "p", "li": "li", "dt": "dt dd", "dd": "dt dd", "tr": "tr", "td": "td th", "th": "td th", "option": "option"}
 
 
-def _left_out(name: str, attributes: str, in_article: bool) -> bool:
-    if name in NOT_ARTICLE or (name == "header" and not in_article):
-        return True
-    if name in ("body", "html") or name in ARTICLES or not attributes:
-        return False
-    labels = " ".join(a or b or c for a, b, c in _LABEL.findall(attributes)).lower()
-    return not LABELS.isdisjoint(_WORD.findall(labels))
+def _labelled(attributes: str) -> bool:
+    """Whether a whole class name, id or role is that of something beside the article."""
+    for a, b, c in _LABEL.findall(attributes):
+        for name in (a or b or c).lower().split():
+            words = set(_WORD.findall(name))
+            if words & LABELS and words <= LABELS | BESIDE_LABELS:
+                return True
+    return False
 
 
 def page_lines(html: str) -> list[tuple[str, int, int, bool]]:
-    """(text, characters outside links, section, in an article element) of each block."""
-    lines: list[tuple[str, int, int, bool]] = []
-    open_tags: list[tuple[str, int, bool, bool, bool]] = [("", 0, False, False, False)]  # name, section, article, left out, link
+    """(text, characters outside links, section, in an article element) of each block.
+
+    Forms and labelled elements are left out, unless they turn out to hold an article element
+    or most of the page's text: then they are wrappers around the page."""
+    lines: list[tuple[str, int, int, bool, int]] = []
+    # name, section, article, left out, link, innermost doubtful element
+    open_tags: list[tuple[str, int, bool, bool, bool, int]] = [("", 0, False, False, False, 0)]
+    around = [0]  # the doubtful element around each doubtful one; 0 is the page
+    wraps = [True]
     text: list[str] = []
     plain, at, sections = 0, 0, 0
 
@@ -63,7 +76,7 @@ def page_lines(html: str) -> list[tuple[str, int, int, bool]]:
         nonlocal plain
         joined = " ".join("".join(text).split())
         if joined:
-            lines.append((joined, plain, open_tags[-1][1], open_tags[-1][2]))
+            lines.append((joined, plain, open_tags[-1][1], open_tags[-1][2], open_tags[-1][5]))
         text.clear()
         plain = 0
 
@@ -110,17 +123,32 @@ def page_lines(html: str) -> list[tuple[str, int, int, bool]]:
                     break
                 if open_tags[i][0] in SECTIONS or open_tags[i][0] in ("ul", "ol", "table"):
                     break
-        _, section, article, out, link = open_tags[-1]
+        _, section, article, out, link, doubt = open_tags[-1]
         if name not in INLINE:
             end_line()
         if name in SECTIONS and not article:
             sections += 1
             section = sections
-        out = out or _left_out(name, tag[3], article)
-        open_tags.append((name, section, article or name in ARTICLES, out, link or name == "a"))
+        out = out or name in NOT_ARTICLE or (name == "header" and not article)
+        labelled = bool(tag[3]) and _labelled(tag[3])
+        if name in ARTICLES:
+            holder = doubt if not (article or out or labelled) else 0
+            while not wraps[holder]:
+                wraps[holder] = True
+                holder = around[holder]
+        elif not out and (name == "form" or (labelled and name not in ("body", "html"))):
+            around.append(doubt)
+            wraps.append(False)
+            doubt = len(around) - 1
+        open_tags.append((name, section, article or name in ARTICLES, out, link or name == "a", doubt))
     add(html[at:])
     end_line()
-    return lines
+    held = [0] * len(around)
+    for _, n, _, _, doubt in lines:
+        held[doubt] += n
+    for i in range(len(around) - 1, 0, -1):
+        held[around[i]] += held[i]
+    return [line[:4] for line in lines if wraps[line[4]] or 2 * held[line[4]] > held[0]]
 
 
 def main_text(html: str | None) -> str:

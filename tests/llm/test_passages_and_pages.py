@@ -79,6 +79,15 @@ def test_marked_article_of_short_blocks_stays_whole():
     assert pages.main_text(page) == "\n\n".join(verses)
 
 
+def test_wrappers_around_the_page_are_not_left_out():
+    rest = f'<div class="site-footer"><p>{STORY}</p></div><div id="comments"><p>{STORY}</p></div>'
+    text = f"<p>{STORY}</p>" * 4
+    for wrapper in ('div class="content has-sidebar"', 'div id="page" class="no-comments"', 'div class="widget"', "form"):
+        for article in (f"<article>{text}</article>", f"<div>{text}</div>"):
+            page = f"<body><{wrapper}>{article}{rest}</{wrapper.split()[0]}></body>"
+            assert pages.main_text(page) == "\n\n".join([STORY] * 4)
+
+
 def test_odd_pages(spark):
     html = [None, "", "<", "<p", "<!-- open", "</p></div>", "<div " * 2000, "<p>" + STORY * 20, "<b>" * 3000 + "x", "plain " * 100]
     rows = spark.createDataFrame([(h,) for h in html], "html string")
