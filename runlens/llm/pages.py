@@ -1,15 +1,18 @@
 """Main text of web pages by line-block distribution.
 
 Markup is stripped so that every block element becomes a line. Text outside links is summed
-over a sliding window of lines: where the sum surges, running text begins, and where it dives,
-it ends. A section of the page is kept whole if running text stands in it, so short paragraphs
-between long ones stay. Elements that are never part of an article are left out beforehand.
+over a sliding window of lines: where the sum surges, running text begins, and where it dives
+to nothing, as in a list of links, it ends. All lines between stay, short paragraphs too. Short
+lines before the first surge or after the last one stay if they share its section of the page.
+Elements that are never part of an article are left out beforehand.
 """
 
 from __future__ import annotations
 
 import re
+from collections.abc import Iterator
 from html import unescape
+from itertools import accumulate, groupby
 
 import pyarrow as pa
 from pyspark.sql import Column
@@ -151,20 +154,36 @@ def page_lines(html: str) -> list[tuple[str, int, int, bool]]:
     return [line[:4] for line in lines if wraps[line[4]] or 2 * held[line[4]] > held[0]]
 
 
+def _running(lines: list[tuple[str, int, int, bool]]) -> Iterator[str]:
+    """The lines from each surge of running text to the dive that ends it."""
+    n = [line[1] for line in lines]
+    sections = [line[2] for line in lines]
+    sums = [sum(n[i : i + WINDOW]) for i in range(len(n))]
+    part = list(accumulate(s == 0 for s in sums))  # a dive begins a new part
+    surging = (i for i, s in enumerate(sums) if s >= SURGE and n[i])
+    for here, surges in groupby(surging, part.__getitem__):
+        first, *more = surges
+        last = more[-1] if more else first
+        length = n[last]
+        while length < SURGE:
+            last += 1
+            length += n[last]
+        while first and part[first - 1] == here and sections[first - 1] == sections[first]:
+            first -= 1
+        while last + 1 < len(n) and part[last + 1] == here and sections[last + 1] == sections[last]:
+            last += 1
+        if sums[first] == 0:  # the links of the dive before
+            first = next(i for i in range(first, last + 1) if n[i])
+        yield from (line[0] for line in lines[first : last + 1])
+
+
 def main_text(html: str | None) -> str:
     """The article of a page: its blocks in page order, joined by an empty line.
 
     Where a page marks its articles, they are kept whole, however short their blocks are."""
     lines = page_lines(html or "")
-    marked = [line for line in lines if line[3]]
-    if marked:
-        return "\n\n".join(text for text, _, _, _ in marked)
-    kept = set()
-    for i in range(len(lines)):
-        window = lines[i : i + WINDOW]
-        if sum(n for _, n, _, _ in window) >= SURGE:
-            kept.update(section for _, n, section, _ in window if n)
-    return "\n\n".join(text for text, _, section, _ in lines if section in kept)
+    marked = [line[0] for line in lines if line[3]]
+    return "\n\n".join(marked or _running(lines))
 
 
 def extract_text(html: Column | str) -> Column:

@@ -88,6 +88,15 @@ def test_wrappers_around_the_page_are_not_left_out():
             assert pages.main_text(page) == "\n\n".join([STORY] * 4)
 
 
+def test_text_of_a_page_without_article_runs_from_surge_to_dive():
+    links = "<ul>" + '<li><a href="/">Another page</a></li>' * 5 + "</ul>"
+    page = f"""<body><div>{links}</div><div><h1><a href="/1">Title</a></h1><p>By A. B.</p><p>{STORY}</p></div>
+      <div><p>One.</p><p>Two.</p><p>Three.</p><p>Four.</p><p>Five.</p></div>
+      <div><p>{STORY}</p><p>The end.</p>{links}<p>Imprint and terms</p></div><div><p>All rights reserved</p></div></body>"""
+    between = ["One.", "Two.", "Three.", "Four.", "Five."]
+    assert pages.main_text(page).split("\n\n") == ["Title", "By A. B.", STORY, *between, STORY, "The end."]
+
+
 def test_odd_pages(spark):
     html = [None, "", "<", "<p", "<!-- open", "</p></div>", "<div " * 2000, "<p>" + STORY * 20, "<b>" * 3000 + "x", "plain " * 100]
     rows = spark.createDataFrame([(h,) for h in html], "html string")
