@@ -11,7 +11,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from runlens.functions.text import fold
@@ -23,51 +23,31 @@ from runlens.operators.keys import with_dense_ids
 REFRESH_ORDER = ["date", "source", "status", "severity", "category", "entity", "resource", "operation"]
 
 
-def member_candidates(events: DataFrame) -> DataFrame:
-    """(dim, _nk0, _nk1, v0, v1): distinct folded members of every keyed dimension, each
-    with its smallest spelling, plus ('date', day, '', day, NULL) rows for event days."""
+def member_candidates(events: DataFrame, load: Column | None = None) -> DataFrame:
+    """(dim, _nk0, _nk1, load, v0, v1): distinct folded members of every keyed dimension, each
+    with its smallest spelling, plus ('date', day, '', '', day, '') rows for event days.
+
+    ``load`` tells which load an event belongs to; a member then gets the first load that has
+    it and its smallest spelling there.
+
+    Repeated spellings are removed first, by hash and before the shuffle. The smallest spelling
+    needs a sort, which only sees what is left.
+    """
     items = []
     for name, (event_cols, _, _) in D.DIMENSION_KEYS.items():
-        c0 = F.col(event_cols[0])
-        c1 = F.col(event_cols[1]) if len(event_cols) > 1 else F.lit(None).cast("string")
-        present = c0.isNotNull() & (c1.isNotNull() if len(event_cols) > 1 else F.lit(True))
-        items.append(F.when(present, F.struct(
-            F.lit(name).alias("dim"), fold(c0).alias("_nk0"),
-            (fold(c1) if len(event_cols) > 1 else F.lit("")).alias("_nk1"),
-            c0.alias("v0"), c1.alias("v1"),
-        )))
+        v0 = F.col(event_cols[0])
+        v1 = F.col(event_cols[1]) if len(event_cols) > 1 else F.lit("")
+        items.append(F.when(v0.isNotNull() & v1.isNotNull(), F.struct(
+            F.lit(name).alias("dim"), v0.alias("v0"), v1.alias("v1"))))
     day = F.to_date("EventTimeUtc").cast("string")
     items.append(F.when(day.isNotNull(), F.struct(
-        F.lit("date").alias("dim"), day.alias("_nk0"), F.lit("").alias("_nk1"),
-        day.alias("v0"), F.lit(None).cast("string").alias("v1"),
-    )))
-    exploded = events.select(F.explode(F.array(*items)).alias("m")).where(F.col("m").isNotNull())
-    return exploded.groupBy("m.dim", "m._nk0", "m._nk1").agg(
-        F.min(F.struct("m.v0", "m.v1")).alias("s")
-    ).select("dim", "_nk0", "_nk1", F.col("s.v0").alias("v0"), F.col("s.v1").alias("v1"))
-
-
-def members_of(candidates: DataFrame, name: str) -> DataFrame:
-    """The members of one keyed dimension, under the dimension's column names."""
-    _, dim_cols, _ = D.DIMENSION_KEYS[name]
-    rows = candidates.where(F.col("dim") == name)
-    cols = [F.col("_nk0"), F.col("_nk1"), F.col("v0").alias(dim_cols[0])]
-    if len(dim_cols) > 1:
-        cols.append(F.col("v1").alias(dim_cols[1]))
-    return rows.select(*cols)
-
-
-def merge_members(existing: DataFrame, members: DataFrame, name: str) -> tuple[DataFrame, DataFrame]:
-    """Insert-only merge of prepared members: (dimension after the load, added rows)."""
-    _, dim_cols, key_col = D.DIMENSION_KEYS[name]
-    keys = [f"_nk{i}" for i in range(len(dim_cols))]
-    members = members.select(*keys, *dim_cols)
-    new = D.new_members(members, existing, dim_cols)
-    added = D.assign_keys(new, existing, key_col, dim_cols)
-    if name == "resource":
-        added = D.with_resource_attributes(added)
-    added = added.select(existing.columns)
-    return existing.unionByName(added), added
+        F.lit("date").alias("dim"), day.alias("v0"), F.lit("").alias("v1"))))
+    load = F.lit("") if load is None else load.cast("string")
+    spellings = events.select(load.alias("load"), F.explode(F.array(*items)).alias("m")).where(
+        F.col("m").isNotNull()).select("load", "m.*").distinct()
+    return spellings.groupBy("dim", fold("v0").alias("_nk0"), fold("v1").alias("_nk1")).agg(
+        F.min(F.struct("load", "v0", "v1")).alias("s")
+    ).select("dim", "_nk0", "_nk1", "s.*")
 
 
 def _known_members(dims: Mapping[str, DataFrame]) -> DataFrame:
@@ -101,7 +81,7 @@ def _dimension_stats(dims: Mapping[str, DataFrame]) -> DataFrame:
 def new_keyed_members(candidates: DataFrame, dims: Mapping[str, DataFrame]) -> tuple[DataFrame, dict]:
     """Unseen members of all keyed dimensions with their new keys, in one pass.
 
-    The members are numbered once over (dimension, folded key); each dimension's keys
+    The members are numbered once over (dimension, load, folded key); each dimension's keys
     then start after its own maximum. Returns the keyed rows (materialized) and the
     existing row counts per dimension.
     """
@@ -111,7 +91,7 @@ def new_keyed_members(candidates: DataFrame, dims: Mapping[str, DataFrame]) -> t
     fresh = candidates.where(F.col("dim") != "date").join(
         broadcast_if_small(_known_members(dims)), ["dim", "_nk0", "_nk1"], "left_anti"
     )
-    numbered = with_dense_ids(fresh, ["dim", "_nk0", "_nk1"], "_gid", 1)
+    numbered = with_dense_ids(fresh, ["dim", "load", "_nk0", "_nk1"], "_gid", 1)
     # One row per dimension (seven at most), so the broadcast size is bounded.
     firsts = numbered.groupBy("dim").agg(F.min("_gid").alias("_g0"))
     base = F.create_map(*[x for name, mx in max_keys.items() for x in (F.lit(name), F.lit(mx))])
@@ -121,6 +101,14 @@ def new_keyed_members(candidates: DataFrame, dims: Mapping[str, DataFrame]) -> t
     return keyed.checkpoint(eager=True), rows_before
 
 
+def added_members(keyed: DataFrame, name: str) -> DataFrame:
+    """The rows that ``new_keyed_members`` adds to one dimension, with their ``load``."""
+    _, dim_cols, key_col = D.DIMENSION_KEYS[name]
+    cols = [F.col(v).alias(c) for v, c in zip(("v0", "v1"), dim_cols)]
+    added = keyed.where(F.col("dim") == name).select("load", F.col("key").alias(key_col), *cols)
+    return D.with_resource_attributes(added) if name == "resource" else added
+
+
 def refresh_dimensions(
     spark: SparkSession,
     events: DataFrame,
@@ -144,15 +132,8 @@ def refresh_dimensions(
     keyed, rows_before = new_keyed_members(candidates, dims)
     added_counts = {r["dim"]: int(r["count"]) for r in keyed.groupBy("dim").count().collect()}
     for name in REFRESH_ORDER[1:]:
-        _, dim_cols, key_col = D.DIMENSION_KEYS[name]
-        cols = [F.col("key").alias(key_col), F.col("v0").alias(dim_cols[0])]
-        if len(dim_cols) > 1:
-            cols.append(F.col("v1").alias(dim_cols[1]))
-        added = keyed.where(F.col("dim") == name).select(*cols)
-        if name == "resource":
-            added = D.with_resource_attributes(added)
         existing = dims[name]
-        out[name] = existing.unionByName(added.select(existing.columns))
+        out[name] = existing.unionByName(added_members(keyed, name).select(existing.columns))
         before, n_added = rows_before[name], added_counts.get(name, 0)
         summary.append((name, before, n_added, before + n_added))
     return out, summary

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from runlens import schemas
+from runlens.operators import inventory
 from runlens.operators import normalize as ops
 from runlens.plans import common
 from runlens.session import work_dir
@@ -234,3 +235,32 @@ def normalize_landing(spark: SparkSession, data_dir: str) -> DataFrame:
     path = work_dir(spark, "events")
     write_events(common.raw(spark, data_dir), path)
     return read_events(spark, path)
+
+
+EVENTS_LOOKUP_SQL = f"""
+WITH {EVENT_FIELDS}
+SELECT f.RawId, EntityType, EntityName, ActivityRunId AS RunId, PipelineRunId, f.Status, EventTimeUtc, IngestUtc,
+       DurationSecDerived, ErrorMessage
+FROM events_f f JOIN raw_diagnostics r ON r.id = f.RawId
+WHERE is_act AND r.event_time_utc >= TIMESTAMP '2026-03-24' AND r.event_time_utc < TIMESTAMP '2026-03-31'
+"""
+
+LOOKUP_COLUMNS = [
+    "RawId", "EntityType", "EntityName", "RunId", "PipelineRunId", "Status", "EventTimeUtc", "IngestUtc",
+    "DurationSecDerived", "ErrorMessage",
+]
+
+
+def events_lookup(spark: SparkSession, data_dir: str, category: str = ops.ACTIVITY, start: str = "2026-03-24 00:00:00",
+                  end: str = "2026-03-31 00:00:00") -> DataFrame:
+    """Events of one category and time window, looked up in the clustered landing table."""
+    common.start(spark)
+    path = work_dir(spark, "clustered")
+    tables.cluster_raw(common.raw(spark, data_dir), path)
+    return ops.events_normalized(tables.lookup_clustered(spark, path, category, start, end)).select(LOOKUP_COLUMNS)
+
+
+def payload_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every field that the landing payloads hold, per category, with its type and counts."""
+    common.start(spark)
+    return inventory.payload_inventory(common.raw(spark, data_dir))

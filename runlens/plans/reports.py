@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from runlens import schemas
-from runlens.operators import latest, normalize, reports
+from runlens.operators import latest, normalize, reports, runs
 from runlens.plans import common
 from runlens.plans.reference_sql import EVENT_FIELDS, latest_sql
 from runlens.session import work_dir
@@ -82,6 +82,100 @@ FROM entered
 WINDOW w AS (PARTITION BY run ORDER BY entered_utc, status_k)
 """
 
+UNIQUE_EVENTS_SQL = f"""
+WITH {EVENT_FIELDS},
+e AS (
+    SELECT *, CASE WHEN is_act THEN ActivityRunId ELSE PipelineRunId END AS RunId FROM events_f
+),
+ranked AS (
+    SELECT *, count(*) OVER change AS copies, row_number() OVER (change ORDER BY IngestUtc, RawId) AS n
+    FROM e
+    WINDOW change AS (PARTITION BY
+        EntityType, lower(rtrim(RunId)),
+        CASE WHEN lower(rtrim(Status)) = 'error' THEN 'failed' ELSE lower(rtrim(Status)) END,
+        CASE WHEN RunId IS NULL OR Status IS NULL THEN RawId END)
+)
+SELECT RawId, EntityType, EntityName, RunId, PipelineRunId, Status, EventTimeUtc, IngestUtc,
+       DurationSecDerived, copies
+FROM ranked WHERE n = 1
+"""
+
+_LATEST_RUNS = f"""
+WITH {EVENT_FIELDS},
+ranked AS (
+    SELECT *, lower(rtrim(PipelineRunId)) AS run, lower(rtrim(Status)) IN ('failed', 'error') AS failed,
+           row_number() OVER (
+               PARTITION BY is_act, lower(rtrim(CASE WHEN is_act THEN ActivityRunId ELSE PipelineRunId END))
+               ORDER BY EventTimeUtc DESC NULLS LAST, IngestUtc DESC NULLS LAST, RawId DESC) AS rn
+    FROM events_f WHERE CASE WHEN is_act THEN ActivityRunId ELSE PipelineRunId END IS NOT NULL
+),
+runs AS (SELECT * FROM ranked WHERE rn = 1)"""
+
+RUN_REPORT_SQL = f"""{_LATEST_RUNS},
+acts AS (
+    SELECT run, count(*) AS activities, count(*) FILTER (WHERE failed) AS failed_activities,
+           coalesce(sum(RowsCopied), 0)::BIGINT AS rows_copied
+    FROM runs WHERE is_act GROUP BY run
+),
+first_failed AS (
+    SELECT run, EntityName, ErrorMessage,
+           row_number() OVER (PARTITION BY run ORDER BY EventTimeUtc NULLS LAST, RawId) AS n
+    FROM runs WHERE is_act AND failed
+)
+SELECT k.run AS PipelineRunId, p.EntityName AS PipelineName, p.Status,
+       coalesce(activities, 0) AS activities, coalesce(failed_activities, 0) AS failed_activities,
+       coalesce(rows_copied, 0) AS rows_copied, f.EntityName AS FailedActivity, f.ErrorMessage
+FROM (SELECT DISTINCT lower(rtrim(PipelineRunId)) AS run FROM events_f WHERE PipelineRunId IS NOT NULL) k
+LEFT JOIN runs p ON p.run = k.run AND NOT p.is_act
+LEFT JOIN acts a ON a.run = k.run
+LEFT JOIN first_failed f ON f.run = k.run AND f.n = 1
+"""
+
+PIPELINE_OUTAGES_SQL = f"""{_LATEST_RUNS},
+counted AS (
+    SELECT lower(rtrim(ResourceId)) AS ResourceId, lower(rtrim(EntityName)) AS PipelineName, run, EventTimeUtc,
+           coalesce(failed, false) AS failed
+    FROM runs
+    WHERE NOT is_act AND ResourceId IS NOT NULL AND EntityName IS NOT NULL AND EventTimeUtc IS NOT NULL
+          AND (failed OR lower(rtrim(Status)) = 'succeeded')
+),
+islands AS (
+    SELECT *, row_number() OVER w - row_number() OVER (
+                  PARTITION BY ResourceId, PipelineName, failed ORDER BY EventTimeUtc, run) AS island,
+           lead(EventTimeUtc) OVER w AS following
+    FROM counted WINDOW w AS (PARTITION BY ResourceId, PipelineName ORDER BY EventTimeUtc, run)
+),
+outages AS (
+    SELECT ResourceId, PipelineName, first(run ORDER BY EventTimeUtc, run) AS first_failed_run,
+           min(EventTimeUtc) AS started, count(*) AS failed_runs,
+           last(following ORDER BY EventTimeUtc, run) AS recovered
+    FROM islands WHERE failed GROUP BY ResourceId, PipelineName, island
+)
+SELECT *, date_diff('second', date_trunc('second', started), date_trunc('second', recovered)) AS recovery_s
+FROM outages
+"""
+
+PEAK_CONCURRENCY_SQL = f"""{_LATEST_RUNS},
+spans AS (
+    SELECT coalesce(lower(rtrim(ResourceId)), '-') AS r, StartUtc, EndUtc FROM runs
+    WHERE is_act AND DurationSecDerived IS NOT NULL AND StartUtc < EndUtc
+),
+moments AS (
+    SELECT r, t, sum(d) AS d FROM (
+        SELECT r, StartUtc AS t, 1 AS d FROM spans UNION ALL SELECT r, EndUtc, -1 FROM spans
+    ) GROUP BY r, t
+),
+swept AS (
+    SELECT r, t, sum(d) OVER w AS active, lead(t) OVER w AS until FROM moments
+    WINDOW w AS (PARTITION BY r ORDER BY t)
+)
+SELECT nullif(s.r, '-') AS ResourceId, any_value(n.n) AS activity_runs, max(active)::BIGINT AS peak,
+       first(t ORDER BY active DESC, t) AS peak_from,
+       sum(CASE WHEN active > 0 THEN epoch_us(until) - epoch_us(t) END) / 1e6 AS busy_s
+FROM swept s JOIN (SELECT r, count(*) AS n FROM spans GROUP BY r) n ON n.r = s.r
+GROUP BY s.r
+"""
+
 
 def _events(spark: SparkSession, data_dir: str) -> DataFrame:
     common.start(spark)
@@ -157,3 +251,26 @@ def status_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_duration_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate duration percentiles per pipeline, over the latest state of each run."""
     return reports.run_duration_percentiles(latest.latest_pipeline_runs(_events(spark, data_dir)))
+
+
+def run_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per pipeline run: state, activities, failures, copied rows and the first failure."""
+    return runs.run_report(_events(spark, data_dir))
+
+
+def unique_events(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Write the event table with one row per state change to ``out``, replacing it there."""
+    path = out or work_dir(spark, "unique_events")
+    unique = runs.unique_events(_events(spark, data_dir))
+    unique.write.mode("overwrite").parquet(path)
+    return spark.read.schema(unique.schema).parquet(path)
+
+
+def pl_outages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Outages of every pipeline, from the first failed run to the next successful one."""
+    return runs.pipeline_outages(_events(spark, data_dir))
+
+
+def peak_concurrency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per factory: the most activity runs active at once, when, and the busy time."""
+    return runs.peak_concurrency(_events(spark, data_dir))

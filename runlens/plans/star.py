@@ -2,21 +2,19 @@
 
 from __future__ import annotations
 
-from concurrent.futures import ThreadPoolExecutor
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from runlens import schemas
 from runlens.functions.text import fold, is_failure_status
 from runlens.operators import dimensions as D
-from runlens.operators import normalize
+from runlens.operators import normalize, quality, trends
 from runlens.operators import refresh as R
 from runlens.operators import star as S
 from runlens.plans import common
 from runlens.plans.landing import read_events, write_events
 from runlens.session import work_dir
-from runlens.sources import tables
+from runlens.sources import star_tables, tables
 
 from runlens.plans.reference_sql import EVENT_FIELDS, EVENT_ROWS, first_scalar, keyed_load
 from runlens.plans.reference_sql import resource_attributes as resource_attributes_sql
@@ -340,6 +338,32 @@ SELECT ResourceId, {resource_attributes_sql('ResourceId')}
 FROM (SELECT DISTINCT resource_id AS ResourceId FROM raw_diagnostics WHERE resource_id IS NOT NULL)
 """
 
+TRAILING_WEEK_SQL = f"""
+WITH {EVENT_FIELDS},
+-- Every status of the events has a member after the refresh.
+daily AS (
+    SELECT CAST(EventTimeUtc AS DATE) AS Date, count(*) AS events,
+           count(*) FILTER (WHERE lower(rtrim(Status)) IN ('failed', 'error')) AS failures
+    FROM events_f WHERE EventTimeUtc IS NOT NULL GROUP BY 1
+),
+days AS (
+    SELECT CAST(d AS DATE) AS Date
+    FROM (SELECT min(Date) AS lo, max(Date) AS hi FROM daily) b, generate_series(b.lo, b.hi, INTERVAL 1 DAY) s(d)
+),
+filled AS (
+    SELECT Date, coalesce(events, 0) AS events, coalesce(failures, 0) AS failures FROM days LEFT JOIN daily USING (Date)
+),
+weekly AS (
+    SELECT *, sum(events) OVER w AS events_7d, sum(failures) OVER w AS failures_7d FROM filled
+    WINDOW w AS (ORDER BY Date ROWS BETWEEN 6 PRECEDING AND CURRENT ROW)
+)
+SELECT CAST(year(Date) * 10000 + month(Date) * 100 + day(Date) AS INTEGER) AS DateKey, Date, events, failures,
+       events_7d::BIGINT AS events_7d, failures_7d::BIGINT AS failures_7d,
+       CASE WHEN events_7d = 0 THEN 0.0 ELSE (events_7d - failures_7d) / events_7d::DOUBLE END AS success_rate_7d,
+       (events_7d - lag(events_7d, 7) OVER (ORDER BY Date))::BIGINT AS events_change
+FROM weekly
+"""
+
 
 def _events(spark: SparkSession, data_dir: str) -> DataFrame:
     common.start(spark)
@@ -501,15 +525,10 @@ def avg_ingestion_latency(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def write_dimensions(dims: dict[str, DataFrame], root: str) -> None:
-    """Write the dimensions, one folder each. The writes are independent small jobs, so
-    they are submitted together and the scheduler runs their tasks side by side."""
-
-    def write(name: str) -> None:
+    """Write the dimensions in load order, one folder each."""
+    for name in R.REFRESH_ORDER:
         dims[name].write.mode("overwrite").parquet(f"{root}/dim_{name}")
 
-    with ThreadPoolExecutor(max_workers=len(R.REFRESH_ORDER)) as pool:
-        list(pool.map(write, R.REFRESH_ORDER))
-
 
 def read_written_dimensions(spark: SparkSession, root: str) -> dict[str, DataFrame]:
     return {name: tables.read_dimension(spark, f"{root}/dim_{name}", name) for name in R.REFRESH_ORDER}
@@ -626,17 +645,50 @@ def incremental_dimension_loads(spark: SparkSession, data_dir: str) -> DataFrame
     return existing.select("EntityKey", *cols, F.lit(None).cast("date").alias("first_load")).unionByName(added)
 
 
+def incremental_star_load(spark: SparkSession, data_dir: str, out: str | None = None,
+                          today: str = TODAY) -> DataFrame:
+    """Load the events by landing day into lasting star tables under ``out``, and return the fact.
+
+    Call it again with the same ``out`` to go on from there: days loaded before stay as they are.
+    """
+    common.start(spark)
+    root = out or work_dir(spark, "star_tables")
+    star_tables.start_tables(spark, root, common.dims(spark, data_dir))
+    staged = work_dir(spark, "events")
+    write_events(common.raw(spark, data_dir), staged)
+    star_tables.load_events(spark, read_events(spark, staged), root, F.to_date("IngestUtc"), today)
+    return star_tables.read_fact(spark, root).select(
+        "RawId", F.to_date("IngestUtc").alias("load_date"), "DateKey", "SourceKey", "EntityKey", "StatusKey",
+        "SeverityKey", "CategoryKey", "ResourceKey", "OperationKey",
+    )
+
+
+def trailing_week_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Events and failures of every calendar day and of the week up to it, with the change
+    against the week before."""
+    fact, dims = build_star(spark, data_dir)
+    dims["date"].createOrReplaceTempView(CALENDAR_VIEW)
+    return trends.trailing_report(fact, dims)
+
+
+def check_star_rules(spark: SparkSession, data_dir: str, today: str = TODAY) -> DataFrame:
+    """Rule violations in the dimensions that a refresh would write, before it writes any."""
+    refreshed, _ = R.refresh_dimensions(spark, _events(spark, data_dir), common.dims(spark, data_dir), today)
+    return quality.check_star_rules(refreshed)
+
+
+CALENDAR_VIEW = "DimDate"
 VIEW_NAMES = [
     "RawDiagnostics", "vw_RawDiagnostics_Unwrapped", "vw_ADF_ActivityRuns_Normalized",
     "vw_ADF_PipelineRuns_Normalized", "vw_EventsNormalized", "vw_ActivityRuns_Latest",
     "vw_PipelineRuns_Latest", "vw_FactEvents_Keyed", "DimCategory", "DimStatus",
-    "DimSeverity", "DimSource", "DimEntity", "DimOperation", "DimResource",
+    "DimSeverity", "DimSource", "DimEntity", "DimOperation", "DimResource", CALENDAR_VIEW,
 ]
 
 
-def register_views(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Register the landing table, the seven views and the dimensions as temp views,
-    then count the rows behind each name through SQL."""
+def register_views(spark: SparkSession, data_dir: str, today: str = TODAY) -> DataFrame:
+    """Register the landing table, the seven views, the dimensions and the calendar as temp
+    views, then count the rows behind each name through SQL."""
     from runlens.operators import latest
 
     common.start(spark)
@@ -652,6 +704,7 @@ def register_views(spark: SparkSession, data_dir: str) -> DataFrame:
         "vw_ActivityRuns_Latest": latest.latest_activity_runs(events),
         "vw_PipelineRuns_Latest": latest.latest_pipeline_runs(events),
         "vw_FactEvents_Keyed": S.fact_events(events, dims),
+        CALENDAR_VIEW: D.load_dim_date(spark, events, today),
     }
     for name in ["category", "status", "severity", "source", "entity", "operation", "resource"]:
         views["Dim" + name.capitalize()] = dims[name]

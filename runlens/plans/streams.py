@@ -11,9 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 from runlens import schemas
 from runlens.plans import common
 from runlens.session import work_dir
-from runlens.sources import tables
+from runlens.sources import star_tables, tables
 from runlens.streaming import common as sc
-from runlens.streaming import events, ingest, ordering
+from runlens.streaming import events, ingest, ordering, star
 
 
 def ingest_messages_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,3 +66,17 @@ def stream_measures_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
     source = sc.raw_stream(spark, tables.table_path(data_dir, "raw_diagnostics"))
     events.start_daily_measures(spark, source, f"{root}/daily", f"{root}/_checkpoint").awaitTermination()
     return spark.read.parquet(f"{root}/daily")
+
+
+def stream_star_load(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """The broker messages loaded continuously into landing, dimension and fact tables under
+    ``out``; returns the fact with the texts of its members."""
+    common.start(spark)
+    root = out or work_dir(spark, "stream_star")
+    source = sc.messages_stream(spark, tables.table_path(data_dir, "diag_messages"))
+    star.start_star_load(spark, source, root, f"{root}/_checkpoint", common.dims(spark, data_dir)).awaitTermination()
+    fact = star_tables.with_member_texts(star_tables.read_fact(spark, root), star_tables.read_dimensions(spark, root))
+    return fact.select(
+        "DateKey", "Source", "EntityType", "EntityName", "Status", "Severity", "Category", "ResourceId",
+        "OperationName", "RunId", "PipelineRunId", "EventTimeUtc", "DurationSecDerived",
+    )

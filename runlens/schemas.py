@@ -104,6 +104,30 @@ DIMENSIONS = {
     ]),
 }
 
+# Dimension rules: columns that may be NULL, and widths in characters (trailing spaces not counted).
+DIMENSION_NULLABLE = [
+    "SubscriptionId", "ResourceGroupName", "ProviderNamespace", "ResourceType", "ResourceName",
+]
+DIMENSION_WIDTHS = {
+    "Source": 32,
+    "Status": 64, "Severity": 64, "EntityType": 64, "SubscriptionId": 64,
+    "Category": 128, "ResourceGroupName": 128, "ProviderNamespace": 128,
+    "OperationName": 256, "ResourceType": 256, "ResourceName": 256,
+    "EntityName": 512, "ResourceId": 512,
+    "MonthName": 20, "DayName": 20,
+}
+# Columns, or pairs of columns, whose values no two members of a dimension share.
+DIMENSION_UNIQUE = {
+    "date": [["DateKey"]],
+    "source": [["SourceKey"], ["Source"]],
+    "status": [["StatusKey"], ["Status"]],
+    "severity": [["SeverityKey"], ["Severity"]],
+    "category": [["CategoryKey"], ["Category"]],
+    "entity": [["EntityKey"], ["EntityType", "EntityName"]],
+    "resource": [["ResourceKey"], ["ResourceId"]],
+    "operation": [["OperationKey"], ["OperationName"]],
+}
+
 EVENT_COLUMNS = [
     "RawId", "IngestUtc", "EventTimeUtc", "StartUtc", "EndUtc", "Source", "EntityType",
     "EntityName", "RunId", "PipelineRunId", "ActivityRunId", "ActivityType", "Status",
@@ -112,13 +136,25 @@ EVENT_COLUMNS = [
     "ErrorMessage", "InputJson", "OutputJson", "ErrorJson", "TagsJson", "PayloadJson",
 ]
 
-FACT_COLUMNS = [
-    "RawId", "DateKey", "SourceKey", "EntityKey", "StatusKey", "SeverityKey", "CategoryKey",
-    "ResourceKey", "OperationKey", "EventTimeUtc", "IngestUtc", "StartUtc", "EndUtc",
-    "IngestionLatencySec", "DurationSecDerived", "RowsCopied", "CopyDurationSec",
-    "QueuingDurationSec", "RunId", "PipelineRunId", "ActivityRunId", "ActivityType",
-    "ErrorMessage", "InputJson", "OutputJson", "ErrorJson", "TagsJson", "PayloadJson",
-]
+FACT = StructType(
+    [StructField("RawId", LongType())]
+    + [StructField(name, IntegerType()) for name in (
+        "DateKey", "SourceKey", "EntityKey", "StatusKey", "SeverityKey", "CategoryKey", "ResourceKey",
+        "OperationKey")]
+    + [StructField(name, TimestampNTZType()) for name in ("EventTimeUtc", "IngestUtc", "StartUtc", "EndUtc")]
+    + [
+        StructField("IngestionLatencySec", IntegerType()),
+        StructField("DurationSecDerived", IntegerType()),
+        StructField("RowsCopied", LongType()),
+        StructField("CopyDurationSec", IntegerType()),
+        StructField("QueuingDurationSec", IntegerType()),
+    ]
+    + [StructField(name, StringType()) for name in (
+        "RunId", "PipelineRunId", "ActivityRunId", "ActivityType", "ErrorMessage", "InputJson", "OutputJson",
+        "ErrorJson", "TagsJson", "PayloadJson")]
+)
+
+FACT_COLUMNS = [f.name for f in FACT.fields]
 
 LATEST_COLUMNS = [
     "Source", "PipelineName", "PipelineRunId", "Status", "EventTimeUtc", "IngestUtc",

@@ -120,6 +120,24 @@ def read_clustered(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(schema).parquet(path)
 
 
+def lookup_clustered(
+    spark: SparkSession, path: str, category: str, start: dt.datetime | str, end: dt.datetime | str
+) -> DataFrame:
+    """Landing rows of one category with ``event_time_utc`` from ``start`` up to ``end``
+    (excluded), read from a table written by ``cluster_raw``.
+
+    Only the folder of the category is listed and read. Inside it the files are sorted by time,
+    so the scan skips those outside the window by their statistics. Categories compare folded;
+    a NULL category or time never qualifies.
+    """
+    key = fold(F.lit(category))
+    folder = F.col("category_key") == key if category.strip(" ") else F.col("category_key").isNull()
+    time = F.col("event_time_utc")
+    window = (time >= F.lit(str(start)).cast("timestamp_ntz")) & (time < F.lit(str(end)).cast("timestamp_ntz"))
+    rows = read_clustered(spark, path).where(folder & window & (fold("category") == key))
+    return rows.select(schemas.LANDING_COLUMNS)
+
+
 def append_raw(rows: DataFrame, root: str, batch_id: int) -> None:
     """Land one batch of rows in its own folder ``<root>/batch_id=<n>``.
 

@@ -47,6 +47,11 @@ def land_batch(spark: SparkSession, messages: DataFrame, landing_root: str, batc
     return n
 
 
+def unique_messages(messages: DataFrame) -> DataFrame:
+    """Each message of the stream once, however late a copy arrives."""
+    return messages.dropDuplicates(["partition_id", "seq_no"])
+
+
 def start_ingest(
     spark: SparkSession,
     messages: DataFrame,
@@ -60,13 +65,11 @@ def start_ingest(
     runs on until stopped. A landing-rule violation fails the batch before it writes,
     which stops the query.
     """
-    deduped = messages.dropDuplicates(["partition_id", "seq_no"])
-
     def each_batch(batch: DataFrame, batch_id: int) -> None:
         land_batch(spark, batch.drop("batch_id") if "batch_id" in batch.columns else batch,
                    landing_root, batch_id)
 
-    writer = deduped.writeStream.foreachBatch(each_batch).option("checkpointLocation", checkpoint)
+    writer = unique_messages(messages).writeStream.foreachBatch(each_batch).option("checkpointLocation", checkpoint)
     if available_now:
         writer = writer.trigger(availableNow=True)
     return writer.start()

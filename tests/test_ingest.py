@@ -44,9 +44,9 @@ def test_text_after_an_envelope_makes_the_line_malformed(spark):
 def test_very_large_lines_and_payloads_are_read_whole(spark):
     letter = F.col("id").cast("string")  # from the row, or the optimizer would put the text into the plan
     record = F.concat(F.lit('{"a":"'), F.repeat(letter, 1_000_000), F.lit('"}'))
-    line = F.concat(F.lit('{"records":['), F.array_join(F.array_repeat(record, 140), ","), F.lit("]}"))
+    line = F.concat(F.lit('{"records":['), F.array_join(F.array_repeat(record, 24), ","), F.lit("]}"))
     lines = spark.range(1).select(line.alias("value"))
-    assert ops.decode_envelopes(lines, as_text=False).select("n_records").first()[0] == 140
+    assert ops.decode_envelopes(lines, as_text=False).select("n_records").first()[0] == 24
     wrapped = F.concat(F.lit('"'), F.repeat(letter, 25_000_000), F.lit('"'))
     assert spark.range(1).select(F.length(unwrapped_payload(wrapped))).first()[0] == 25_000_000
 

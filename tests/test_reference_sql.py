@@ -60,6 +60,12 @@ CASES = [
     ("derive_source", ingest.derive_source, ingest.RECORD_SOURCES_SQL),
     ("check_landing_rules", ingest.check_landing_rules, ingest.LANDING_RULES_SQL),
     ("archive_fan_out", ingest.archive_fan_out, ingest.FAN_OUT_COUNTS_SQL),
+    ("events_lookup", landing.events_lookup, landing.EVENTS_LOOKUP_SQL),
+    ("trailing_week_report", star.trailing_week_report, star.TRAILING_WEEK_SQL),
+    ("run_report", reports.run_report, reports.RUN_REPORT_SQL),
+    ("unique_events", reports.unique_events, reports.UNIQUE_EVENTS_SQL),
+    ("pl_outages", reports.pl_outages, reports.PIPELINE_OUTAGES_SQL),
+    ("peak_concurrency", reports.peak_concurrency, reports.PEAK_CONCURRENCY_SQL),
     ("late_arrivals_by_source", reports.late_arrivals_by_source, reports.LATE_ARRIVALS_SQL),
     ("status_transitions", reports.status_transitions, reports.STATUS_TRANSITIONS_SQL),
     ("stale_dimension_members", star.stale_dimension_members, star.STALE_MEMBERS_SQL),
