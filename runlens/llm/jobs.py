@@ -7,12 +7,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from runlens.llm import decontaminate, licenses, pages, quality, repeats, simhash, token_counts, token_files, tokens, urls
+from runlens.llm import alignment, classifier, decontaminate, fill_middle, licenses, pages, quality, repeats, simhash
+from runlens.llm import token_counts, token_files, tokens, urls
 from runlens.llm.storage import stored, table
 from runlens.session import work_dir
 
 BYTE_BPE = "byte_bpe_50k.json"
 WORD_BPE = "word_bpe_49k.json"
+PIECE_BPE = "piece_bpe_32k.model"
 END_OF_DOCUMENT = 1
 MAX_TOKENS = 1024  # context length that over_limit compares with
 
@@ -114,3 +116,32 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 def license_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """License texts and notices in the documents, with their places and coverage."""
     return licenses.scan_licenses(table(spark, data_dir, "documents"))
+
+
+def filled_middles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Form and cuts of every document, with digests of its output and of the text restored from it."""
+    filled = fill_middle.fill_in_middle(table(spark, data_dir, "documents"))
+    return filled.select(
+        "doc_id",
+        "n",
+        "form",
+        "prefix_chars",
+        "middle_chars",
+        F.sha2("output", 256).alias("output_sha256"),
+        F.sha2(fill_middle.restored("output", "form"), 256).alias("restored_sha256"),
+    )
+
+
+def token_alignment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the tokens of two tokenizers line up in every document, and how usual its links are."""
+    docs, model = table(spark, data_dir, "documents"), alignment.model_file(PIECE_BPE)
+    found = alignment.aligned_documents(docs, tokens.tokenizer_file(BYTE_BPE), model)
+    n_links = F.size("links").cast("long")
+    return found.select(
+        "doc_id", "n_a", "n_b", n_links.alias("n_groups"), n_links.alias("n_links"), "n_best", "count_sum", "groups_sha256"
+    )
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quality score of every document, learnt from the labelled ones."""
+    return classifier.classify(table(spark, data_dir, "documents"), table(spark, data_dir, "labels"))

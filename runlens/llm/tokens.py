@@ -77,11 +77,17 @@ class WordTable:
         self.ids = np.empty(0, np.int32)
         self.at = np.zeros(1, np.int64)
 
+    def ids_of(self, pieces: list[str]) -> list[list[int]]:
+        return [e.ids for e in self.tokenizer.encode_batch_fast(pieces, add_special_tokens=False)]
+
+    def edges(self, raw: np.ndarray, at: np.ndarray) -> np.ndarray:
+        return word_edges(raw, at)
+
     def add(self, keys: np.ndarray, pieces: pa.Array) -> None:
         ids, sizes = [self.ids], [np.empty(0, np.int64)]
         for i in range(0, len(pieces), 5000):
             some = pieces.slice(i, 5000).to_pylist()
-            got = [e.ids for e in self.tokenizer.encode_batch_fast(some, add_special_tokens=False)]
+            got = self.ids_of(some)
             sizes.append(np.fromiter(map(len, got), np.int64, len(got)))
             ids.append(np.fromiter(chain.from_iterable(got), np.int32, int(sizes[-1].sum())))
         rows = np.arange(len(self.keys), len(self.keys) + len(keys), dtype=np.int32)
@@ -103,7 +109,7 @@ class WordTable:
         raw, at = W.utf8(texts)
         if not len(raw):
             return np.empty(0, np.int32), np.zeros(len(texts) + 1, np.int64)
-        edges = word_edges(raw, at)
+        edges = self.edges(raw, at)
         coded = pa.array(W.word_hashes(raw, edges[:-1], edges[1:])).dictionary_encode()
         distinct, codes = coded.dictionary.to_numpy(), coded.indices.to_numpy()
         if len(self.keys) > TABLE_WORDS:
