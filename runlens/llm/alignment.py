@@ -28,6 +28,7 @@ from runlens.llm.storage import stored
 from runlens.llm.tokens import WordTable, byte_pieces
 
 SPACE = "▁"  # how piece vocabularies write a space
+TABLE_WORDS = 400_000  # distinct words each of the two tables of a Python worker holds before it starts anew
 
 ALIGNED = T.StructType([
     T.StructField("n_a", T.LongType()),
@@ -40,6 +41,8 @@ ALIGNED = T.StructType([
 class ByteTable(WordTable):
     """Byte-level BPE that reads the strings of special tokens as plain text."""
 
+    most = TABLE_WORDS
+
     def __init__(self, tokenizer_json: str):
         super().__init__(tokenizer_json)
         self.tokenizer.encode_special_tokens = True
@@ -53,10 +56,13 @@ class PieceTable(WordTable):
     part is encoded without its first space, which the model adds again.
     """
 
+    most = TABLE_WORDS
+
     def __init__(self, model: bytes):
         import sentencepiece
 
         self.model = sentencepiece.SentencePieceProcessor(model_proto=model)
+        self.space = self.model.piece_to_id(SPACE)
         names = [self.model.id_to_piece(i) for i in range(self.model.get_piece_size())]
         if any(SPACE in name.lstrip(SPACE) for name in names):
             raise ValueError("the model has pieces that span a space")
@@ -66,7 +72,9 @@ class PieceTable(WordTable):
         self.clear()
 
     def ids_of(self, pieces: list[str]) -> list[list[int]]:
-        return self.model.encode([p[1:] for p in pieces], num_threads=1)
+        got = self.model.encode([p[1:] for p in pieces], num_threads=1)
+        # The model adds no space to an empty text.
+        return [ids or [self.space] for ids in got]
 
     def edges(self, raw: np.ndarray, at: np.ndarray) -> np.ndarray:
         space = raw == 32
@@ -200,7 +208,7 @@ def align_tokens(docs: DataFrame, tokenizer_json: str, piece_model: bytes) -> Da
     @F.arrow_udf(ALIGNED)
     def aligned(texts: pa.Array) -> pa.Array:
         aligner = _aligner(*shared.value)
-        parts = [aligner.align(part) for part in W.pieces(texts, 2 << 20)]
+        parts = [aligner.align(part) for part in W.pieces(texts, 1 << 20)]
         return pa.concat_arrays(parts) if parts else aligner.align(texts)
 
     return docs.select("doc_id", aligned("text").alias("x")).select("doc_id", "x.*")

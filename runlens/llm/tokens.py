@@ -62,6 +62,8 @@ def word_edges(raw: np.ndarray, at: np.ndarray) -> np.ndarray:
 class WordTable:
     """Ids of the distinct pieces seen by one task, by the pieces' 64-bit hashes."""
 
+    most = TABLE_WORDS
+
     def __init__(self, tokenizer_json: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a task per core already
         from tokenizers import Tokenizer
@@ -112,7 +114,7 @@ class WordTable:
         edges = self.edges(raw, at)
         coded = pa.array(W.word_hashes(raw, edges[:-1], edges[1:])).dictionary_encode()
         distinct, codes = coded.dictionary.to_numpy(), coded.indices.to_numpy()
-        if len(self.keys) > TABLE_WORDS:
+        if len(self.keys) > self.most:
             self.clear()
         rows, known = self.look_up(distinct)
         if not known.all():

@@ -144,9 +144,28 @@ def test_repeated_passages_match_brute_force(unique_odd):
 def test_passages_split_over_many_groups(unique_odd, monkeypatch):
     together = {tuple(r) for r in repeats.remove_repeats(unique_odd).collect()}
     monkeypatch.setattr(repeats, "GROUP_BYTES", 10_000)
+    monkeypatch.setattr(repeats, "SET_BYTES", 1)
     assert {tuple(r) for r in repeats.remove_repeats(unique_odd).collect()} == together
 
 
+def test_repeats_among_rows_that_mostly_lack_an_id(spark, monkeypatch):
+    monkeypatch.setattr(repeats, "GROUP_BYTES", 10_000)
+    monkeypatch.setattr(repeats, "SET_BYTES", 1)
+    passage = prose(1000, 60)
+    rows = [(i if i % 10 == 0 else None, prose(i, 90) + (passage if i % 4 == 0 else "")) for i in range(200)]
+    got = repeats.remove_repeats(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()
+    # Document 0 has the passage first. It goes from all others, also from those without an id.
+    assert [r.n_removed for r in got if r.n_removed] == [60] * 49
+    assert {r.doc_id for r in got if r.n_removed} == {None, *range(20, 200, 20)}
+    assert max(r.n_words for r in got if r.doc_id is None) > 90
+
+
+def test_sets_that_travel_grow_in_proportion_to_the_corpus():
+    small, large = (repeats.group_count(size) for size in (10 << 40, 100 << 40))
+    assert 9 < large**2 / small**2 < 11
+    assert repeats.group_count(0) == 1
+
+
 def test_repeats_leave_equal_ids_and_empty_tables_alone(odd, no_docs):
     got = repeats.remove_repeats(odd)
     assert got.columns == [*odd.columns, "n_words", "n_removed"] and got.count() == odd.count()

@@ -55,6 +55,24 @@ def test_counts_of_chunked_documents(odd, no_docs):
     assert token_counts.count_tokens(no_docs, file).count() == 0
 
 
+def test_very_long_white_space_is_counted(spark):
+    text = "a" + " " * 1_000_001 + "b c"
+    docs = spark.createDataFrame([(1, text)], "doc_id bigint, text string")
+    expected = len(library(BYTE_BPE).encode(text, add_special_tokens=False).ids)
+    assert token_counts.count_tokens(docs, tokens.tokenizer_file(BYTE_BPE)).first().n_tokens == expected
+
+
+def test_a_splice_that_is_no_token_edge_is_passed_over():
+    text, refused = "word " * 400, []
+
+    def is_edge(at: int) -> bool:
+        refused.append(at)
+        return len(refused) > 60
+
+    chunks = token_counts.overlapping_chunks(text, 500, 16, is_edge)
+    assert len(refused) > 60 and chunks[0][2] == refused[60]
+
+
 def test_code_lengths_are_limited_and_complete():
     counts = np.array([1 << min(i, 60) for i in range(40)] + [0, 3])  # would need 40 bits without a limit
     lengths = token_files.code_lengths(counts, 12)
