@@ -5,14 +5,16 @@ spreads over the tasks, so that no task has to encode a whole one. Neighbouring
 spliced at a boundary that both encodings share: a place in the overlap where white space
 follows a word. The split pattern of byte-level BPE always cuts there, so no token crosses it
 and what stands before it doesn't change what follows. An overlap without such a place is
-widened until it has one. Each chunk counts the tokens between its two splices, found by the
-byte offsets of its tokens, and fails if a splice isn't an edge between two of them.
+widened until it has one, and so is one whose splice isn't an edge between two tokens of the
+text around it. Each chunk counts the tokens between its two splices, found by the byte offsets
+of its tokens.
 """
 
 from __future__ import annotations
 
 import json
 import re
+from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
@@ -45,9 +47,21 @@ class ByteBPE:
         ranks = {piece: i for i, piece in enumerate(pieces) if i not in taken}
         self.sizes = np.array([len(p) for p in pieces], np.int64)
         self.encoding = tiktoken.Encoding("file", pat_str=_PATTERN, mergeable_ranks=ranks, special_tokens=special)
+        self.tokenizer_json = tokenizer_json
 
     def ids(self, text: str) -> list[int]:
-        return self.encoding.encode(text, allowed_special="all", disallowed_special=())
+        try:
+            return self.encoding.encode(text, allowed_special="all", disallowed_special=())
+        except ValueError:  # about a million white-space characters in a row exceed its pattern's stack
+            from tokenizers import Tokenizer
+
+            return Tokenizer.from_str(self.tokenizer_json).encode(text, add_special_tokens=False).ids
+
+    def is_edge(self, text: str, at: int, around: int) -> bool:
+        """Whether a token ends at character ``at``, judged by ``around`` characters on both sides."""
+        before = text[max(0, at - around) : at]
+        edges = np.cumsum(self.sizes[self.ids(before + text[at : at + around])])
+        return len(before.encode()) in edges
 
     def count_between(self, text: str, first: int, last: int) -> int:
         """Tokens from byte ``first`` to byte ``last`` (negative: the end) of a text."""
@@ -72,22 +86,26 @@ def loaded(tokenizer_json: str) -> ByteBPE:
     return _LOADED[key]
 
 
-def overlapping_chunks(text: str, size: int, overlap: int) -> list[tuple[str, int, int]]:
+def overlapping_chunks(text: str, size: int, overlap: int, is_edge: Callable[[int], bool]) -> list[tuple[str, int, int]]:
     """Chunks of about ``size`` characters with the bytes from which and up to which each one
-    counts (-1: to its end)."""
+    counts (-1: to its end). ``is_edge`` confirms that a token ends at a splice."""
     out, start, first = [], 0, 0
     while True:
         end, width = start + size, overlap
-        splice = _SPLICE.search(text, end, end + width)
-        while splice is None and end + width < len(text):
+        at = _splice(text, end, end + width, is_edge)
+        while at is None and end + width < len(text):
             width *= 2  # no common boundary in the overlap: widen it
-            splice = _SPLICE.search(text, end, end + width)
-        if splice is None:
+            at = _splice(text, end + width // 2, end + width, is_edge)
+        if at is None:
             out.append((text[start:], first, -1))
             return out
-        last = len(text[start : splice.start()].encode())
+        last = len(text[start:at].encode())
         out.append((text[start : end + width], first, last))
-        start, first = end, len(text[end : splice.start()].encode())
+        start, first = end, len(text[end:at].encode())
+
+
+def _splice(text: str, start: int, end: int, is_edge: Callable[[int], bool]) -> int | None:
+    return next((m.start() for m in _SPLICE.finditer(text, start, end) if is_edge(m.start())), None)
 
 
 def count_tokens(
@@ -114,7 +132,8 @@ def count_tokens(
 
     @F.udf(CHUNKS)
     def cut(text):
-        return overlapping_chunks(text, chunk_chars, overlap)
+        bpe = loaded(shared.value)
+        return overlapping_chunks(text, chunk_chars, overlap, lambda at: bpe.is_edge(text, at, overlap))
 
     rows = docs.select("doc_id", "text", F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"))
     is_long = F.coalesce(F.char_length("text") > chunk_chars + overlap, F.lit(False))
