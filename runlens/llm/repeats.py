@@ -9,7 +9,8 @@ goes; everything else stays. The search runs on anchors of half a window:
 3. Hits are extended: around a hit, every whole window is compared with those of the other
    documents, and overlapping windows that repeat add up to maximal exact repeats.
 
-Texts are dealt to groups of a bounded size once. A group sends its probes, and later its
+Texts are dealt to groups of equal size once, whatever their ids; only rows that are equal in
+every column stay together. A group sends its probes, and later its
 windows, as sorted sets of hashes, split by hash range; each range answers with the part of
 the set that matters. A passage that fills a third of the corpus is thus one hash a group, and
 no pair of documents is ever formed.
@@ -18,6 +19,7 @@ no pair of documents is ever formed.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from math import isqrt
 
 import numpy as np
 import pyarrow as pa
@@ -29,7 +31,11 @@ from runlens.llm import words as W
 
 ANCHOR = 25
 WINDOW = 2 * ANCHOR
-GROUP_BYTES = 16 << 20  # text in a group; raise it with the corpus, up to what a task can hold
+GROUP_BYTES = 16 << 20  # text in a group, at least
+# Bytes of text for each set that travels. Every group sends one to every hash range, and there
+# are as many ranges as groups. So groups grow with the square root of the corpus (128 MB at
+# 1 TB), which keeps the number of sets in proportion to it.
+SET_BYTES = 16 << 10
 
 _SETS = "part int, owner int, kind int, size int, data binary"
 
@@ -215,6 +221,11 @@ def _without_repeats(group: _Words, answers: pa.Table) -> tuple[list[str | None]
     return texts, lost
 
 
+def group_count(corpus_bytes: int) -> int:
+    """Groups that a corpus is dealt to; their square is the number of sets that travel."""
+    return max(1, -(-corpus_bytes // max(GROUP_BYTES, isqrt(corpus_bytes * SET_BYTES))))
+
+
 def remove_repeats(docs: DataFrame) -> DataFrame:
     """``docs`` without the words of repeated passages, with two more columns: ``n_words`` of
     the input text and ``n_removed``. Windows are judged on the input.
@@ -226,8 +237,11 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     Two different windows are taken for equal with a chance of 2**-64.
     """
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0  # a single sum
-    parts = max(1, -(-size // GROUP_BYTES))
-    groups = docs.withColumn("_group", F.pmod(F.xxhash64("doc_id"), F.lit(parts)).cast("int"))
+    parts = group_count(size)
+    # By the whole row, not the id alone: rows without an id, or with the same one, are spread too.
+    plain = (T.StringType, T.NumericType, T.DateType, T.TimestampType, T.TimestampNTZType)
+    row = [F.col(f"`{f.name}`") for f in docs.schema if isinstance(f.dataType, plain)]
+    groups = docs.withColumn("_group", F.pmod(F.xxhash64(*row), F.lit(parts)).cast("int"))
     schema = T.StructType([*docs.schema, T.StructField("n_words", T.LongType()), T.StructField("n_removed", T.LongType())])
 
     def anchors(table: pa.Table) -> pa.Table:
