@@ -33,11 +33,11 @@ def distinct_members(df: DataFrame, cols: Sequence[str], with_keys: bool = False
     """Distinct non-NULL members over ``cols``, folded for comparison, each shown in its
     smallest spelling (the whole tuple compared in code-point order).
 
-    Partial aggregation collapses repeats before the shuffle, so a hot member costs
-    one row per task, not one per event.
+    Repeated spellings are removed by hash before the shuffle, so a hot member costs one
+    row per task, not one per event, and only distinct spellings are sorted.
     """
     keys = _keys(cols)
-    rows = df.where(_all_not_null(cols))
+    rows = df.where(_all_not_null(cols)).select(*cols).distinct()
     grouped = rows.groupBy(*[fold(c).alias(k) for c, k in zip(cols, keys)]).agg(
         F.min(F.struct(*[F.col(c) for c in cols])).alias("_m")
     )

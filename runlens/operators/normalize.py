@@ -191,6 +191,17 @@ def _event_rows_filter():
     return category_is("category", ACTIVITY) | category_is("category", PIPELINE)
 
 
+def event_rows(raw: DataFrame) -> DataFrame:
+    """The landing rows that become events, unchanged. Use it for what needs no payload field."""
+    return raw.where(_event_rows_filter())
+
+
+def default_source(raw: DataFrame) -> DataFrame:
+    """``RawId`` and ``Source`` of every event; a missing source reads ``adf``. No payload is read."""
+    return event_rows(raw).select(
+        F.col("id").alias("RawId"), F.coalesce(F.col("source"), F.lit(DEFAULT_SOURCE)).alias("Source"))
+
+
 def event_fields(raw: DataFrame) -> DataFrame:
     """Every normalized field of the activity and pipeline rows of ``raw``.
 
@@ -198,7 +209,7 @@ def event_fields(raw: DataFrame) -> DataFrame:
     the other way round; ``PipelineRunId`` is the activity's pipeline run and ``RunId``
     the pipeline's own run id.
     """
-    base = raw.where(_event_rows_filter()).select(*_landing_fields())
+    base = event_rows(raw).select(*_landing_fields())
     base = parsed_column(base, F.col("PayloadJson"), "_v")
     fields = base.select(
         "RawId", "IngestUtc", "Source", "Category", "ResourceId", "OperationName", "Level",

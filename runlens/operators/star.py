@@ -29,6 +29,18 @@ SINGLE_KEY_LOOKUPS = [
 ]
 
 
+def with_keys(events: DataFrame, dims: Mapping[str, DataFrame], names: Sequence[str]) -> DataFrame:
+    """Add the keys of the named dimensions (not of the entity) to the events."""
+    for event_col, dim_name, natural, key in SINGLE_KEY_LOOKUPS:
+        if dim_name in names:
+            probe = f"_q_{key}"
+            lookup = dims[dim_name].select(fold(natural).alias(probe), F.col(key))
+            events = events.withColumn(probe, fold(event_col)).join(
+                broadcast_if_small(lookup), probe, "left"
+            ).drop(probe)
+    return events
+
+
 def fact_events(events: DataFrame, dims: Mapping[str, DataFrame]) -> DataFrame:
     """One fact row per event with DateKey and the seven dimension keys.
 
@@ -37,13 +49,7 @@ def fact_events(events: DataFrame, dims: Mapping[str, DataFrame]) -> DataFrame:
     shuffles and adaptive execution splits skewed keys. Natural keys are unique per
     folded value, so no lookup repeats an event.
     """
-    fact = events.withColumn("DateKey", date_key(F.col("EventTimeUtc")))
-    for event_col, dim_name, natural, key in SINGLE_KEY_LOOKUPS:
-        probe = f"_q_{key}"
-        lookup = dims[dim_name].select(fold(natural).alias(probe), F.col(key))
-        fact = fact.withColumn(probe, fold(event_col)).join(
-            broadcast_if_small(lookup), probe, "left"
-        ).drop(probe)
+    fact = with_keys(events.withColumn("DateKey", date_key(F.col("EventTimeUtc"))), dims, list(dims))
     entity = dims["entity"].select(
         fold("EntityType").alias("_q_et"), fold("EntityName").alias("_q_en"), F.col("EntityKey")
     )
@@ -82,13 +88,14 @@ def with_failure_flag(fact: DataFrame, dim_status: DataFrame) -> DataFrame:
     return flagged.withColumn("_failed", F.coalesce(F.col("_failed"), F.lit(False)))
 
 
-def measure_aggregates(flag: str = "_failed") -> list[Column]:
-    """events, failures and the two averages; success_rate follows from the first two."""
+def measure_aggregates(shown: Column) -> list[Column]:
+    """events, failures and the two averages; success_rate follows from the first two. All but
+    the failures count only the rows that are ``shown``."""
     return [
-        F.count(F.lit(1)).alias("events"),
-        F.count_if(F.col(flag)).cast("bigint").alias("failures"),
-        F.avg("DurationSecDerived").alias("avg_duration_s"),
-        F.avg("IngestionLatencySec").alias("avg_ingestion_latency_s"),
+        F.count_if(shown).alias("events"),
+        F.count_if(F.col("_failed")).alias("failures"),
+        F.avg(F.when(shown, F.col("DurationSecDerived"))).alias("avg_duration_s"),
+        F.avg(F.when(shown, F.col("IngestionLatencySec"))).alias("avg_ingestion_latency_s"),
     ]
 
 
@@ -141,13 +148,19 @@ def measures(
     when its key reaches a member meeting it (NULL keys never pass). Only the
     dimensions that ``by`` or ``filters`` name are joined.
 
-    The failure measure replaces any slice on the status attribute, as the report's
-    measure does: grouped by Status, each row shows the failures of all statuses in
-    its other slices, and the success rate may be negative. ``keep_filters=True``
-    keeps the status slice inside the failure count.
+    The failure measure replaces any slice or filter on the status attribute, as the
+    report's measure does: grouped by Status, each row shows the failures of all statuses
+    in its other slices; filtered to Succeeded, the failures stay. The success rate may then
+    be negative. ``keep_filters=True`` keeps slice and filter inside the failure count.
     """
     rows = with_failure_flag(fact, dims["status"])
-    for dim_name, predicate in (filters or {}).items():
+    filters = dict(filters or {})
+    shown = F.lit(True)
+    if "status" in filters and not keep_filters:
+        members = dims["status"].select("StatusKey", filters.pop("status").alias("_shown"))
+        rows = rows.join(broadcast_if_small(members), "StatusKey", "left")
+        shown = F.coalesce(F.col("_shown"), F.lit(False))
+    for dim_name, predicate in filters.items():
         key = _key_of(dim_name)
         rows = filter_by_dimension(rows, dims[dim_name], key, predicate)
     needed: dict[str, list[str]] = {}
@@ -158,7 +171,7 @@ def measures(
         key = _key_of(dim_name)
         lookup = dims[dim_name].select(key, *attrs)
         rows = rows.join(broadcast_if_small(lookup), key, "left")
-    grouped = rows.groupBy(*by).agg(*measure_aggregates()) if by else rows.agg(*measure_aggregates())
+    grouped = rows.groupBy(*by).agg(*measure_aggregates(shown))
     if "Status" in by and not keep_filters:
         others = [c for c in by if c != "Status"]
         window = Window.partitionBy(*others) if others else Window.partitionBy()

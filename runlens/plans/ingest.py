@@ -245,20 +245,20 @@ def export_workspace_logs(spark: SparkSession, data_dir: str,
 
 def archive_fan_out(spark: SparkSession, data_dir: str) -> DataFrame:
     """Deliver every decoded record to the archive and to the hot-path landing, then
-    count what each sink holds per category as sent."""
+    count what each sink holds per category as sent. The records are decoded once, for both."""
     common.start(spark)
     root = work_dir(spark, "fan_out")
-    records = ops.records_from_messages(common.messages(spark, data_dir))
-    category = ops.record_field(F.col("record"), "category")
-    archive = records.select(category.alias("category"), F.to_json("record").alias("payload_json"))
-    archive.write.mode("overwrite").parquet(f"{root}/archive")
-    ingest_batch(common.messages(spark, data_dir), f"{root}/hot")
-    got_archive = spark.read.parquet(f"{root}/archive").groupBy("category").count()
-    got_hot = tables.read_landing(spark, f"{root}/hot").groupBy("category").count()
-    return got_archive.select(F.lit("archive").alias("sink"), "category",
-                              F.col("count").alias("records")).unionByName(
-        got_hot.select(F.lit("hot").alias("sink"), "category", F.col("count").alias("records"))
+    rows = landing_rows(common.messages(spark, data_dir))
+    quality.enforce_output(rows)
+    rows.select("category", "payload_json").write.mode("overwrite").parquet(f"{root}/archive")
+    tables.append_raw(rows, f"{root}/hot", 0)
+    sinks = {"archive": tables.read_fixed(spark, f"{root}/archive", rows.select("category", "payload_json").schema),
+             "hot": tables.read_landing(spark, f"{root}/hot")}
+    archive, hot = (
+        held.groupBy("category").agg(F.count(F.lit(1)).alias("records")).select(F.lit(sink).alias("sink"), "category", "records")
+        for sink, held in sinks.items()
     )
+    return archive.unionByName(hot)
 
 
 # In-process Derby database: no server or port; it lives as long as this JVM.
@@ -266,10 +266,17 @@ DERBY_URL = "jdbc:derby:memory:runlens;create=true"
 DERBY_DRIVER = {"driver": "org.apache.derby.jdbc.EmbeddedDriver"}
 
 
-def load_landing_jdbc(spark: SparkSession, data_dir: str, url: str = DERBY_URL,
+def load_landing_jdbc(spark: SparkSession, data_dir: str, url: str | None = None,
                       table: str | None = None) -> DataFrame:
-    """Append the landed rows to a SQL table and read them back."""
+    """Append the landed rows to a SQL table and read them back.
+
+    ``url`` names the database. Only a local session may leave it out: it then writes to a
+    database in its own process, which no other process sees.
+    """
     common.start(spark)
+    if url is None and not spark.sparkContext.master.startswith("local["):
+        raise ValueError("name the database to load by its JDBC url")
+    url = url or DERBY_URL
     rows = landing_rows(common.messages(spark, data_dir)).select(schemas.LANDING_COLUMNS)
     quality.enforce_output(rows)
     name = table or f"RAW_DIAGNOSTICS_{abs(hash(work_dir(spark, 'jdbc'))) % 10**8}"

@@ -153,7 +153,8 @@ def event_status(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def default_source(spark: SparkSession, data_dir: str) -> DataFrame:
     """Source of each activity or pipeline event, 'adf' when missing."""
-    return _fields(spark, data_dir).select("RawId", "Source")
+    common.start(spark)
+    return ops.default_source(common.raw(spark, data_dir))
 
 
 def io_json(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -229,10 +230,11 @@ def read_events(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path).select(schemas.EVENT_COLUMNS)
 
 
-def normalize_landing(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Batch job: normalize the landing table, write the event table, return it."""
+def normalize_landing(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Batch job: normalize the landing table, write the event table to ``out``, replacing it
+    there, and return it."""
     common.start(spark)
-    path = work_dir(spark, "events")
+    path = out or work_dir(spark, "events")
     write_events(common.raw(spark, data_dir), path)
     return read_events(spark, path)
 

@@ -176,6 +176,47 @@ FROM swept s JOIN (SELECT r, count(*) AS n FROM spans GROUP BY r) n ON n.r = s.r
 GROUP BY s.r
 """
 
+RECURRING_ERRORS_SQL = f"""
+WITH {EVENT_FIELDS}
+SELECT regexp_replace(regexp_replace(regexp_replace(ErrorMessage, '[\\n\\r].*', '', 's'), '''[^'']*''', '''?''', 'g'),
+                      '[0-9]+', '#', 'g') AS pattern,
+       count(*) AS events, count(DISTINCT lower(rtrim(PipelineRunId))) AS pipeline_runs,
+       min(IngestUtc) AS first_landed, max(IngestUtc) AS last_landed, min(RawId) AS example_id
+FROM events_f WHERE is_act AND lower(rtrim(Status)) IN ('failed', 'error') GROUP BY 1
+"""
+
+_PIPELINES = f"""{_LATEST_RUNS},
+pipelines AS (
+    SELECT lower(rtrim(ResourceId)) AS ResourceId, lower(rtrim(EntityName)) AS PipelineName, run AS PipelineRunId,
+           lower(rtrim(Status)) AS status, EventTimeUtc, DurationSecDerived
+    FROM runs WHERE NOT is_act AND ResourceId IS NOT NULL AND EntityName IS NOT NULL AND EventTimeUtc IS NOT NULL
+)"""
+
+SLOW_RUNS_SQL = f"""{_PIPELINES},
+judged AS (
+    SELECT *, median(DurationSecDerived) OVER w AS usual_s, count(*) OVER w AS n
+    FROM pipelines WHERE status = 'succeeded' AND DurationSecDerived >= 0
+    WINDOW w AS (PARTITION BY ResourceId, PipelineName ORDER BY EventTimeUtc, PipelineRunId
+                 ROWS BETWEEN 20 PRECEDING AND 1 PRECEDING)
+)
+SELECT PipelineRunId, ResourceId, PipelineName, EventTimeUtc, DurationSecDerived AS duration_s, usual_s
+FROM judged WHERE n >= 5 AND DurationSecDerived > 2 * usual_s
+"""
+
+OVERDUE_PIPELINES_SQL = f"""{_PIPELINES},
+gaps AS (
+    SELECT *, date_diff('second', date_trunc('second', EventTimeUtc), date_trunc('second', lead(EventTimeUtc) OVER w)) AS gap
+    FROM pipelines WHERE EventTimeUtc > TIMESTAMP '1900-01-01' AND EventTimeUtc <= TIMESTAMP '2026-04-01'
+    WINDOW w AS (PARTITION BY ResourceId, PipelineName ORDER BY EventTimeUtc, PipelineRunId)
+),
+found AS (
+    SELECT ResourceId, PipelineName, count(*) AS runs, max(EventTimeUtc) AS last_run, median(gap)::DOUBLE AS usual_gap_s,
+           date_diff('second', date_trunc('second', max(EventTimeUtc)), TIMESTAMP '2026-04-01') AS silence_s
+    FROM gaps GROUP BY ResourceId, PipelineName
+)
+SELECT *, silence_s > 3 * usual_gap_s AS overdue FROM found
+"""
+
 
 def _events(spark: SparkSession, data_dir: str) -> DataFrame:
     common.start(spark)
@@ -197,10 +238,11 @@ def latest_activity_runs_by_activity(spark: SparkSession, data_dir: str) -> Data
     return latest.latest_activity_runs(_events(spark, data_dir), by="ActivityRunId")
 
 
-def publish_latest_runs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the latest pipeline-run and activity-run tables; return the pipeline one."""
+def publish_latest_runs(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Write the latest pipeline-run and activity-run tables to ``out``, replacing them there;
+    return the pipeline one."""
     common.start(spark)
-    root = work_dir(spark, "latest")
+    root = out or work_dir(spark, "latest")
     events = normalize.events_normalized(common.raw(spark, data_dir))
     latest.latest_pipeline_runs(events).write.mode("overwrite").parquet(f"{root}/pipeline_runs_latest")
     latest.latest_activity_runs(events).write.mode("overwrite").parquet(f"{root}/activity_runs_latest")
@@ -274,3 +316,23 @@ def pl_outages(spark: SparkSession, data_dir: str) -> DataFrame:
 def peak_concurrency(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per factory: the most activity runs active at once, when, and the busy time."""
     return runs.peak_concurrency(_events(spark, data_dir))
+
+
+def recurring_errors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Recurring patterns among the errors of failed activities."""
+    return runs.recurring_errors(_events(spark, data_dir))
+
+
+def slow_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Successful pipeline runs that took over twice as long as the pipeline's recent ones."""
+    return runs.slow_runs(_events(spark, data_dir))
+
+
+def pl_overdue(spark: SparkSession, data_dir: str, as_of: str = "2026-04-01 00:00:00") -> DataFrame:
+    """Pipelines with the time since their last run, and whether a run is overdue at ``as_of``."""
+    return runs.overdue_pipelines(_events(spark, data_dir), as_of)
+
+
+def usage_by_tag(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Activity runs, run time and copied rows per tag value."""
+    return runs.usage_by_tag(_events(spark, data_dir))

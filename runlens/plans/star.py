@@ -11,6 +11,7 @@ from runlens.operators import dimensions as D
 from runlens.operators import normalize, quality, trends
 from runlens.operators import refresh as R
 from runlens.operators import star as S
+from runlens.operators.keys import with_dense_ids
 from runlens.plans import common
 from runlens.plans.landing import read_events, write_events
 from runlens.session import work_dir
@@ -494,34 +495,36 @@ def stale_dimension_members(spark: SparkSession, data_dir: str, days: int = 30)
     return S.stale_members(S.fact_events(_events(spark, data_dir), dims), dims, days)
 
 
-def _given_measures(spark: SparkSession, data_dir: str) -> DataFrame:
+def _failure_measures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The measures over the events; of the given dimensions they need the status alone."""
     dims = common.dims(spark, data_dir)
-    return S.measures(S.fact_events(_events(spark, data_dir), dims), dims)
+    return S.measures(S.with_keys(_events(spark, data_dir), dims, ["status"]), dims)
 
 
 def events_count(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Events measure over the fact with the given dimensions."""
-    return _given_measures(spark, data_dir).select("events")
+    """Events measure: a fact has one row per event."""
+    common.start(spark)
+    return normalize.event_rows(common.raw(spark, data_dir)).agg(F.count(F.lit(1)).alias("events"))
 
 
 def failures(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Failures measure over the fact with the given dimensions."""
-    return _given_measures(spark, data_dir).select("failures")
+    """Failures measure over the events with the given status dimension."""
+    return _failure_measures(spark, data_dir).select("failures")
 
 
 def success_rate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Success measure over the fact with the given dimensions."""
-    return _given_measures(spark, data_dir).select("success_rate")
+    """Success measure over the events with the given status dimension."""
+    return _failure_measures(spark, data_dir).select("success_rate")
 
 
 def avg_duration(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Average derived duration over the fact."""
-    return _given_measures(spark, data_dir).select("avg_duration_s")
+    """Average derived duration of the events."""
+    return _events(spark, data_dir).agg(F.avg("DurationSecDerived").alias("avg_duration_s"))
 
 
 def avg_ingestion_latency(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Average ingestion latency over the fact."""
-    return _given_measures(spark, data_dir).select("avg_ingestion_latency_s")
+    """Average ingestion latency of the events."""
+    return _events(spark, data_dir).agg(F.avg("IngestionLatencySec").alias("avg_ingestion_latency_s"))
 
 
 def write_dimensions(dims: dict[str, DataFrame], root: str) -> None:
@@ -615,34 +618,26 @@ def measures_filtered(spark: SparkSession, data_dir: str, first_day: str = "2026
     return S.measures(fact, dims, filters=filters)
 
 
-def incremental_dimension_loads(spark: SparkSession, data_dir: str) -> DataFrame:
+def incremental_dimension_loads(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Daily entity loads in landing-day order, computed in one pass.
 
     Sequential insert-only loads are equivalent to: each member belongs to the first
     landing day it appears on, is spelled as its smallest spelling of that day, and is
-    keyed after the maximum in (day, folded type, folded name) order. The new rows are
-    written partitioned by that load day, so each load's insert is its own folder.
+    keyed after the maximum in (day, folded type, folded name) order. The dimension is
+    written with one folder per load; the given rows have a folder without a day.
     """
-    events = _events(spark, data_dir)
     existing = common.dims(spark, data_dir)["entity"]
-    cols = ["EntityType", "EntityName"]
-    day = F.to_date("IngestUtc")
-    rows = events.where(F.col("EntityType").isNotNull() & F.col("EntityName").isNotNull())
-    members = rows.groupBy(fold("EntityType").alias("_nk0"), fold("EntityName").alias("_nk1")).agg(
-        F.min(F.struct(day.alias("first_load"), "EntityType", "EntityName")).alias("_m")
-    ).select("_nk0", "_nk1", "_m.first_load", "_m.EntityType", "_m.EntityName")
-    new = D.new_members(members, existing, cols)
-    from runlens.operators.keys import with_dense_ids
+    members = R.member_candidates(_events(spark, data_dir), F.to_date("IngestUtc")).where("dim = 'entity'")
+    new = D.new_members(members.select("load", "_nk0", "_nk1", F.col("v0").alias("EntityType"),
+                                       F.col("v1").alias("EntityName")), existing, ["EntityType", "EntityName"])
     start = D.max_key(existing, "EntityKey") + 1
-    keyed = with_dense_ids(new, ["first_load", "_nk0", "_nk1"], "EntityKey", start).withColumn(
-        "EntityKey", F.col("EntityKey").cast("int")
-    )
-    path = work_dir(spark, "dim_entity_loads")
-    keyed.select("EntityKey", *cols, "first_load").write.mode("overwrite").partitionBy(
-        "first_load"
-    ).parquet(path)
-    added = spark.read.parquet(path).select("EntityKey", *cols, F.col("first_load").cast("date"))
-    return existing.select("EntityKey", *cols, F.lit(None).cast("date").alias("first_load")).unionByName(added)
+    keyed = with_dense_ids(new, ["load", "_nk0", "_nk1"], "EntityKey", start)
+    added = keyed.select(F.col("EntityKey").cast("int"), "EntityType", "EntityName",
+                         F.col("load").cast("date").alias("first_load"))
+    path = out or work_dir(spark, "dim_entity_loads")
+    whole = existing.withColumn("first_load", F.lit(None).cast("date")).unionByName(added)
+    whole.write.mode("overwrite").partitionBy("first_load").parquet(path)
+    return spark.read.schema(whole.schema).parquet(path).select(whole.columns)
 
 
 def incremental_star_load(spark: SparkSession, data_dir: str, out: str | None = None,

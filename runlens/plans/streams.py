@@ -9,6 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from runlens import schemas
+from runlens.operators import latest
+from runlens.operators.normalize import events_normalized
 from runlens.plans import common
 from runlens.session import work_dir
 from runlens.sources import star_tables, tables
@@ -44,10 +46,8 @@ def stream_normalized_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _event_schema(spark: SparkSession, data_dir: str):
-    from runlens.operators import normalize
-
     empty = spark.createDataFrame([], schemas.LANDING)
-    return normalize.events_normalized(empty).select(events.STREAM_EVENT_COLUMNS).schema
+    return events_normalized(empty).select(events.STREAM_EVENT_COLUMNS).schema
 
 
 def stream_latest_runs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,7 +56,8 @@ def stream_latest_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     root = work_dir(spark, "stream_latest")
     source = sc.raw_stream(spark, tables.table_path(data_dir, "raw_diagnostics"))
     events.start_latest_runs(spark, source, f"{root}/latest", f"{root}/_checkpoint").awaitTermination()
-    return spark.read.parquet(f"{root}/latest").select(events.LATEST_STREAM_COLUMNS)
+    schema = latest.latest_pipeline_runs(events_normalized(spark.createDataFrame([], schemas.LANDING))).schema
+    return tables.read_fixed(spark, f"{root}/latest", schema).select(events.LATEST_STREAM_COLUMNS)
 
 
 def stream_measures_by_day(spark: SparkSession, data_dir: str) -> DataFrame:

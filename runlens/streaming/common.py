@@ -18,6 +18,15 @@ def run_to_end(writer, checkpoint: str) -> StreamingQuery:
     return query
 
 
+def keep_state_on_disk(spark: SparkSession) -> None:
+    """Let new streams keep their state in RocksDB, on the executors' disks: a stream that never
+    forgets a message outgrows the default store, which holds all state in memory. A stream that
+    was started with another store goes on with that one."""
+    key = "spark.sql.streaming.stateStore.providerClass"
+    if spark.conf.get(key).endswith("HDFSBackedStateStoreProvider"):
+        spark.conf.set(key, "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
+
+
 def stream_path(spark: SparkSession, path: str) -> str:
     """A path the file stream source accepts: folders as they are; a single file as a
     one-file glob (the source lists folders and globs, not plain files)."""
@@ -54,8 +63,8 @@ def earlier_snapshot(spark: SparkSession, root: str, batch_id: int) -> DataFrame
     """
     if not path_exists(spark, root):
         return None
-    snaps = spark.read.parquet(root).where(F.col("batch_id") < batch_id)
-    last = snaps.agg(F.max("batch_id")).first()[0]
-    if last is None:
-        return None
-    return snaps.where(F.col("batch_id") == last).drop("batch_id")
+    path = spark._jvm.org.apache.hadoop.fs.Path(root)
+    names = [f.getPath().getName() for f in path.getFileSystem(spark._jsc.hadoopConfiguration()).listStatus(path)]
+    done = [int(n.removeprefix("batch_id=")) for n in names if n.startswith("batch_id=")]
+    earlier = [n for n in done if n < batch_id]
+    return spark.read.parquet(f"{root}/batch_id={max(earlier)}") if earlier else None

@@ -9,6 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from runlens.functions.text import fold, is_failure_status
 from runlens.operators import normalize
 from runlens.session import path_exists
+from runlens.streaming.common import keep_state_on_disk
 
 STREAM_EVENT_COLUMNS = [
     "RawId", "EntityType", "EntityName", "RunId", "PipelineRunId", "Status", "EventTimeUtc",
@@ -83,6 +84,7 @@ def upsert_latest(spark: SparkSession, updates: DataFrame, table: str,
 def start_latest_runs(spark: SparkSession, raw: DataFrame, table: str, checkpoint: str,
                       available_now: bool = True) -> StreamingQuery:
     """Keep the latest state of every pipeline run in ``table`` as landing rows stream in."""
+    keep_state_on_disk(spark)
     state = latest_state(raw)
     writer = state.writeStream.outputMode("update").foreachBatch(
         lambda batch, _: upsert_latest(spark, batch, table)

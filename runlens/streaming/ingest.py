@@ -18,6 +18,7 @@ from runlens.operators import quality
 from runlens.plans.ingest import landing_rows
 from runlens.session import path_exists
 from runlens.sources import tables
+from runlens.streaming.common import keep_state_on_disk
 
 
 def manifest_path(landing_root: str) -> str:
@@ -65,6 +66,7 @@ def start_ingest(
     runs on until stopped. A landing-rule violation fails the batch before it writes,
     which stops the query.
     """
+    keep_state_on_disk(spark)
     def each_batch(batch: DataFrame, batch_id: int) -> None:
         land_batch(spark, batch.drop("batch_id") if "batch_id" in batch.columns else batch,
                    landing_root, batch_id)

@@ -15,7 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from runlens.operators import ingest as ops
 from runlens.operators import ordering
-from runlens.streaming.common import earlier_snapshot
+from runlens.streaming.common import earlier_snapshot, keep_state_on_disk
 
 ORDER = ops.MESSAGE_ORDER
 
@@ -37,6 +37,7 @@ def adjust_batch(spark: SparkSession, messages: DataFrame, out_root: str, batch_
 def start_adjust(spark: SparkSession, messages: DataFrame, out_root: str, checkpoint: str,
                  available_now: bool = True) -> StreamingQuery:
     """Start the adjustment of a message stream; output lands under ``out_root``."""
+    keep_state_on_disk(spark)
     deduped = messages.dropDuplicates(["partition_id", "seq_no"])
     writer = deduped.writeStream.foreachBatch(
         lambda batch, batch_id: adjust_batch(spark, batch, out_root, batch_id)

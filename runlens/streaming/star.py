@@ -17,6 +17,7 @@ from runlens import schemas
 from runlens.operators import normalize
 from runlens.sources import star_tables, tables
 from runlens.streaming import ingest
+from runlens.streaming.common import keep_state_on_disk
 
 
 def load_batch(spark: SparkSession, messages: DataFrame, root: str, batch_id: int) -> None:
@@ -44,6 +45,7 @@ def start_star_load(
     A redelivered message is dropped, however late; a late one is kept. Start the query again
     with the same ``root`` and ``checkpoint`` to go on where it stopped.
     """
+    keep_state_on_disk(spark)
     star_tables.start_tables(spark, root, given)
     writer = ingest.unique_messages(messages).writeStream.foreachBatch(
         lambda batch, batch_id: load_batch(spark, batch, root, batch_id)

@@ -66,6 +66,9 @@ CASES = [
     ("unique_events", reports.unique_events, reports.UNIQUE_EVENTS_SQL),
     ("pl_outages", reports.pl_outages, reports.PIPELINE_OUTAGES_SQL),
     ("peak_concurrency", reports.peak_concurrency, reports.PEAK_CONCURRENCY_SQL),
+    ("recurring_errors", reports.recurring_errors, reports.RECURRING_ERRORS_SQL),
+    ("slow_runs", reports.slow_runs, reports.SLOW_RUNS_SQL),
+    ("pl_overdue", reports.pl_overdue, reports.OVERDUE_PIPELINES_SQL),
     ("late_arrivals_by_source", reports.late_arrivals_by_source, reports.LATE_ARRIVALS_SQL),
     ("status_transitions", reports.status_transitions, reports.STATUS_TRANSITIONS_SQL),
     ("stale_dimension_members", star.stale_dimension_members, star.STALE_MEMBERS_SQL),

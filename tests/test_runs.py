@@ -3,6 +3,7 @@
 import datetime as dt
 import json
 import random
+import statistics
 from collections import Counter, defaultdict
 
 from pyspark.sql import functions as F
@@ -167,3 +168,28 @@ def test_payload_inventory_equals_a_walk_over_all_payloads(spark, data_root):
     got = {(r.category, r.path, r.type): r.records for r in inventory.payload_inventory(raw).collect()}
     assert got == _inventory_by_walking([tuple(r) for r in raw.select("category", "payload_json").collect()])
     assert inventory.payload_inventory(raw.where(F.lit(False))).count() == 0
+
+
+def test_slow_runs_are_judged_by_the_runs_right_before(spark):
+    rnd = random.Random(8)
+    rows, want, earlier = [], {}, []
+    for i in range(300):
+        took = rnd.choice([1, 2, 3, 4, 9])
+        rows.append({"RawId": i, "EntityType": "pipeline_run", "EntityName": "P", "PipelineRunId": f"R{i:03d}", "ResourceId": "/F",
+                     "Status": "Succeeded", "EventTimeUtc": T0 + dt.timedelta(days=i // 2), "DurationSecDerived": took})
+        if len(earlier) >= 5 and took > 2 * statistics.median(earlier[-20:]):
+            want[f"r{i:03d}"] = (took, statistics.median(earlier[-20:]))
+        earlier.append(took)
+    for block in (30, 10_000):
+        got = runs.slow_runs(_events(spark, rows), block=block).collect()
+        assert {r.PipelineRunId: (r.duration_s, r.usual_s) for r in got} == want
+
+
+def test_usage_counts_a_run_once_for_each_different_tag(spark):
+    def run(i, tags):
+        return {"RawId": i, "EntityType": "activity_run", "ActivityRunId": f"a{i}", "TagsJson": tags, "RowsCopied": i}
+
+    rows = [run(1, '{"team":"x","n":1,"none":null,"deep":{"a":1}}'), run(2, '[{"team":"x"},{"team":"x"},{"Team":"x"},7]'),
+            run(3, "[]"), run(4, None), run(5, '{"team":{}}')]
+    got = {(r.tag, r.value): (r.activity_runs, r.duration_s, r.rows_copied) for r in runs.usage_by_tag(_events(spark, rows)).collect()}
+    assert got == {("team", "x"): (2, 0, 3), ("n", "1"): (1, 0, 1), ("Team", "x"): (1, 0, 2), (None, None): (3, 0, 12)}

@@ -84,3 +84,12 @@ def test_stale_members_by_hand(spark):
         ("status", "old"): dt.date(2024, 1, 21),
         ("status", "undated"): None,
     }
+
+
+def test_a_status_filter_leaves_the_failures_alone(spark):
+    fact, dims, _ = _star(spark)
+    running = {"status": F.col("Status") == "InProgress"}
+    m = S.measures(fact, dims, filters=running).first()
+    assert (m.events, m.failures, m.success_rate) == (1, 2, -1.0)
+    kept = S.measures(fact, dims, filters=running, keep_filters=True).first()
+    assert (kept.events, kept.failures, kept.success_rate) == (1, 0, 1.0)

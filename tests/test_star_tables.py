@@ -31,9 +31,11 @@ def events(spark, folder):
 
 
 def _state(spark, root):
-    """All rows of all tables, for comparison."""
-    dims = {name: sorted(map(tuple, d.collect()), key=repr) for name, d in star_tables.read_dimensions(spark, root).items()}
-    return dims | {"fact": sorted(map(tuple, star_tables.read_fact(spark, root).select(KEYS).collect()))}
+    """All rows of all tables, for comparison; of the calendar, its span."""
+    tables_now = star_tables.read_dimensions(spark, root)
+    days = tables_now.pop("date").agg(F.count("Date"), F.min("Date"), F.max("Date")).first()
+    dims = {name: sorted(map(tuple, d.collect()), key=repr) for name, d in tables_now.items()}
+    return dims | {"date": tuple(days)} | {"fact": sorted(map(tuple, star_tables.read_fact(spark, root).select(KEYS).collect()))}
 
 
 def test_days_loaded_one_by_one_or_at_once_or_twice_give_the_same_tables(spark, folder, events, scratch):
