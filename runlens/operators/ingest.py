@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from runlens.functions.cache import per_context
-from runlens.functions.json import json_number_text, json_scalar, parse_records, strict_integer
+from runlens.functions.json import json_number_text, json_scalar, parse_json, parse_records, strict_integer
 from runlens.functions.time import read_utc_millis
 from runlens.operators.keys import with_dense_ids
 
@@ -145,3 +145,11 @@ def records_from_messages(messages: DataFrame, keep: list[str] | None = None) ->
     arr = parse_records(F.col("value"))
     envelopes = lines.withColumn("records", arr).drop("value")
     return flatten_records(envelopes)
+
+
+def faulty_lines(lines: DataFrame) -> DataFrame:
+    """Message lines that hold no envelope, with the ``reason``: ``invalid_json`` unless the line is
+    exactly one JSON document, else ``no_records``. An empty ``records`` array is no fault."""
+    found = lines.where(parse_records(F.col("value")).isNull())
+    reason = F.when(parse_json("value").isNull(), F.lit("invalid_json")).otherwise(F.lit("no_records"))
+    return found.withColumn("reason", reason)

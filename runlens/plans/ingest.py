@@ -206,6 +206,30 @@ def ingest_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     return tables.read_landing(spark, root).select(schemas.LANDING_COLUMNS)
 
 
+def ingest_quarantine(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Land every sound record and set faulty lines and records aside; returns what was set aside.
+
+    Under ``out``, ``landing`` gets the records and ``quarantine`` the rest: where it stood, why it
+    was refused and its content, so that it can be mended and sent again.
+    """
+    common.start(spark)
+    root = out or work_dir(spark, "quarantine")
+    messages = common.messages(spark, data_dir)
+    place = ["partition_id", "seq_no", "line_no", "pos", "enqueued_utc"]
+    records = ops.project_raw(ops.records_from_messages(messages, keep=["enqueued_utc"]), keep=place)
+    # Numbered before they are told apart: the stored rows serve both tables.
+    rows = quality.broken_widths(with_dense_ids(records, ORDER, "id"))
+    sound = rows.where(F.col("reason").isNull()).withColumn(
+        "ingest_utc", F.date_trunc("millisecond", F.current_timestamp()).cast("timestamp_ntz"))
+    tables.append_raw(sound, f"{root}/landing", 0)
+    lines = ops.faulty_lines(msg.read_messages(messages)).withColumn("pos", F.lit(None).cast("int"))
+    refused = lines.select(*place, "reason", F.col("value").alias("content")).unionByName(
+        rows.where(F.col("reason").isNotNull()).select(*place, "reason", F.col("payload_json").alias("content")))
+    refused.write.mode("overwrite").parquet(f"{root}/quarantine")
+    return spark.read.schema(refused.schema).parquet(f"{root}/quarantine").select(
+        "partition_id", "seq_no", "line_no", "pos", "enqueued_utc", "reason", "content")
+
+
 def append_raw(spark: SparkSession, data_dir: str, epoch: str = "2026-02-01") -> DataFrame:
     """Land messages in daily batches (batch id = days from ``epoch`` to the enqueue day),
     ids numbered across batches in batch then message order, then replay the first

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from runlens import schemas
-from runlens.operators import latest, normalize, reports, runs
+from runlens.operators import history, latest, normalize, reports, runs
 from runlens.plans import common
 from runlens.plans.reference_sql import EVENT_FIELDS, latest_sql
 from runlens.session import work_dir
@@ -336,3 +336,13 @@ def pl_overdue(spark: SparkSession, data_dir: str, as_of: str = "2026-04-01 00:0
 def usage_by_tag(spark: SparkSession, data_dir: str) -> DataFrame:
     """Activity runs, run time and copied rows per tag value."""
     return runs.usage_by_tag(_events(spark, data_dir))
+
+
+def history_rollup(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Merge the landing days that the summaries at ``out`` lack into them, and return the monthly
+    figures per factory from the summaries alone."""
+    common.start(spark)
+    path = out or work_dir(spark, "history")
+    new = history.unmerged(common.raw(spark, data_dir), path)
+    history.merge_days(normalize.events_normalized(new), path)
+    return history.monthly_report(history.read_summaries(spark, path))
