@@ -35,7 +35,7 @@ ALIGNED = T.StructType([
     T.StructField("n_b", T.LongType()),
     T.StructField("links", T.ArrayType(T.IntegerType())),
     T.StructField("groups", T.StringType()),
-])
+])
 
 
 class ByteTable(WordTable):
@@ -68,7 +68,7 @@ class PieceTable(WordTable):
             raise ValueError("the model has pieces that span a space")
         self.pieces = pa.array(
             [bytes([int(n[3:5], 16)]) if self.model.is_byte(i) else n.replace(SPACE, " ").encode()
-             for i, n in enumerate(names)], pa.binary())
+             for i, n in enumerate(names)], pa.binary())
         self.clear()
 
     def ids_of(self, pieces: list[str]) -> list[list[int]]:
@@ -160,7 +160,7 @@ class Aligner:
         return pa.StructArray.from_arrays(
             [pa.array(n_a, pa.int64()), pa.array(n_b, pa.int64()),
              pa.ListArray.from_arrays(pa.array(link_at, pa.int32()), pa.array(links, pa.int32())),
-             self._groups(ids_a, ids_b, last_a, last_b, at_a, at_b)], ALIGNED.names)
+             self._groups(ids_a, ids_b, last_a, last_b, at_a, at_b)], ALIGNED.names)
 
     def _groups(self, ids_a, ids_b, last_a, last_b, at_a, at_b) -> pa.Array:
         """The groups of each text as ``a1,a2|b1;a3|b2,b3``."""
@@ -175,7 +175,7 @@ class Aligner:
         text = self.shown.take(pa.array(order))
         _, text_at = W.utf8(text)
         parts = pa.LargeStringArray.from_buffers(
-            len(at_a) - 1, pa.py_buffer(text_at[at_a + at_b]), pa.py_buffer(W.utf8(text)[0]))
+            len(at_a) - 1, pa.py_buffer(text_at[at_a + at_b]), pa.py_buffer(W.utf8(text)[0]))
         return parts.cast(pa.string())
 
 

@@ -30,7 +30,7 @@ def features(stats: pa.StructArray) -> np.ndarray:
         np.log1p(c["n_words"]), chars / words, words / lines, c["n_symbols"] / words, c["n_dup_lines"] / lines,
         c["n_repeat_words"] / words, c["n_upper"] / np.maximum(c["n_letters"], 1), c["n_letters"] / chars,
         c["n_digits"] / chars, c["n_ends"] / lines, c["n_common"] / words, c["n_doubled"] / words,
-    ])
+    ])
 
 
 @dataclass(frozen=True)
@@ -61,7 +61,7 @@ class Trees:
 def grow(
     x: np.ndarray, label: np.ndarray, trees: int = 80, depth: int = 4, bins: int = 64, rate: float = 0.15,
     smooth: float = 1.0, least: float = 2.0,
-) -> Trees:
+) -> Trees:
     """Trees that tell label 1 from label 0, each fitted to what the ones before it got wrong.
 
     ``smooth`` pulls small leaves to zero and ``least`` is the weight that a child needs. Without
@@ -87,7 +87,7 @@ def grow(
             place = ((node - first)[:, None] * (n_features * bins) + cell).ravel()
             shape = (n_nodes, n_features, bins)
             g, h = (np.bincount(place, np.repeat(v, n_features), np.prod(shape)).reshape(shape).cumsum(2)
-                    for v in (slope, weight))
+                    for v in (slope, weight))
             all_g, all_h = g[:, :, -1:], h[:, :, -1:]
             gain = g**2 / (h + smooth) + (all_g - g) ** 2 / (all_h - h + smooth) - all_g**2 / (all_h + smooth)
             gain[(h < least) | (all_h - h < least)] = 0

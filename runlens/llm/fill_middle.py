@@ -168,7 +168,7 @@ def fill_in_middle(docs: DataFrame, rate: int = 50, spm_rate: int = 80, seed: in
     return cut.withColumn("form", form).select(
         "doc_id", F.col("c.n").alias("n"), "form", F.when(is_cut, start).alias("prefix_chars"),
         F.when(is_cut, size).alias("middle_chars"), output.alias("output"),
-    )
+    )
 
 
 def restored(output: Column | str, form: Column | str) -> Column:

@@ -28,7 +28,7 @@ REPEAT_WORDS = 8  # size of the word windows whose repeats count
 COUNTS = (
     "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
     "n_lines", "n_upper", "n_letters", "n_digits", "n_ends", "n_common", "n_doubled",
-)
+)
 STATS = T.StructType([T.StructField(c, T.LongType()) for c in COUNTS])
 
 # Very frequent short words of English, French, German and Spanish prose.
@@ -75,7 +75,7 @@ def _count(texts: pa.Array) -> list[np.ndarray]:
     starts, ends, word_at = W.word_spans(raw, at)
     hashes = W.word_hashes(raw, starts, ends)
     salt = W.mix(np.arange(1, len(texts) + 1, dtype=np.uint64))  # repeats count within a text
-    n_in = lambda where: np.diff(np.searchsorted(where, at))
+    n_in = lambda where: np.diff(np.searchsorted(where, at))
 
     breaks = raw == 10
     line_at = np.unique(np.concatenate([np.flatnonzero(breaks) + 1, at[:-1]]))
@@ -93,7 +93,7 @@ def _count(texts: pa.Array) -> list[np.ndarray]:
     repeated = W.covered(len(starts), where[again], REPEAT_WORDS)
 
     last_word = ends[np.searchsorted(starts, line_end) - 1] - 1
-    in_text = lambda marked: np.bincount(line_text[marked], minlength=len(texts))
+    in_text = lambda marked: np.bincount(line_text[marked], minlength=len(texts))
     found = _COMMON[np.minimum(np.searchsorted(_COMMON, hashes), len(_COMMON) - 1)] == hashes
     doubled = np.append(False, hashes[1:] == hashes[:-1])[: len(hashes)]
     inner = np.flatnonzero((raw & 0xC0) == 0x80)  # bytes within a character

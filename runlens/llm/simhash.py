@@ -76,7 +76,7 @@ def _signed(positions) -> int:
 def covering_masks(radius: int) -> list[list[int]]:
     """For each table, the bit positions that it keeps."""
     vectors = (1 << (radius + 1)) - 1
-    odd = lambda a, b: (a & b).bit_count() % 2 == 1
+    odd = lambda a, b: (a & b).bit_count() % 2 == 1
     return [[i for i in range(BITS) if odd(i % vectors + 1, v)] for v in range(1, vectors + 1)]
 
 

@@ -34,7 +34,7 @@ ORDINARY = (
 def url_parts(url: Column | str) -> tuple[Column, Column]:
     """Host (A-Z lower-cased) and path of a URL; both empty without ``://`` or for NULL."""
     pattern = r"(?s)^.*?://([^/?#]*)([^?#]*)"
-    part = lambda i: F.coalesce(F.regexp_extract(url, pattern, i), F.lit(""))
+    part = lambda i: F.coalesce(F.regexp_extract(url, pattern, i), F.lit(""))
     return F.translate(part(1), string.ascii_uppercase, string.ascii_lowercase), part(2)
 
 
@@ -46,7 +46,7 @@ def matching_rule(host: Column, path: Column, rules: dict[str, str]) -> tuple[Co
         name, slash, rest = rule.partition("/")
         own = (host == name) | host.endswith(f".{name}")
         cases.append((own & path.startswith(slash + rest), rule))
-    pick = lambda value: F.coalesce(*[F.when(fits, value(r)) for fits, r in cases], F.lit(None).cast("string"))
+    pick = lambda value: F.coalesce(*[F.when(fits, value(r)) for fits, r in cases], F.lit(None).cast("string"))
     return pick(lambda r: r), pick(lambda r: rules[r])
 
 

@@ -23,7 +23,7 @@ def odd_rows() -> list[tuple]:
         None, "", " \t\n ", "one", "two words", "naïve  café\x85x 🙂 end", passage, passage,
         "Intro of another kind. " + passage + " And an ending.", prose(2, 400), prose(3, 9000),
         prose(3, 9000) + "more", "x" * 3000, "a b " * 200, "<|endoftext|> inside a text", "tab\tand\r\nbreaks\x0b\x0c \n\n\n x",
-    ]
+    ]
     rows = [(i, t, "s", len(t or "")) for i, t in enumerate(texts)]
     return [*rows, rows[6], (9, "the same id with another text", "s", 29), (None, passage, None, None), (None, None, None, None)]
 

@@ -179,7 +179,7 @@ def test_license_texts_are_found_despite_changes(spark, odd, no_docs):
     mit = next(t.text for t in licenses.TEMPLATES if t.license == "MIT" and len(t.text) > 100)
     changed = mit.replace("free of charge", "at no charge").replace("\n", " ").upper()
     texts = [(1, "word " * 500 + changed + " word" * 500), (2, "Licensed under the Apache License, Version 2.0"),
-             (3, "The license of the driver was valid under the law of the city")]
+             (3, "The license of the driver was valid under the law of the city")]
     got = licenses.scan_licenses(spark.createDataFrame(texts, "doc_id bigint, text string")).collect()
     assert [(r.doc_id, r.license) for r in sorted(got)] == [(1, "MIT"), (2, "Apache-2.0")]
     assert 0.9 < min(r.coverage for r in got) and min(r.first_word for r in got if r.doc_id == 1) >= 500

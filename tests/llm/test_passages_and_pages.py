@@ -24,7 +24,7 @@ def test_copied_phrases_match_brute_force(spark, unique_odd):
     items = [
         ("i1", " ".join(whole[20:45])), ("i10", "Two, WORDS!"), ("i2", "one"), ("i3", None), ("i4", "..."), ("i1", "one"),
         ("i5", " ".join(whole[30:39]) + " unseen"), ("i6", " ".join(whole[100:110])), ("i7", "a b a b a b a b a b"),
-    ]
+    ]
     phrases = {
         (i, tuple(w[k : k + 10])) for i, t in items for w in [words_of(t)] if w for k in range(max(1, len(w) - 9))
     }
