@@ -3,6 +3,10 @@
 Payloads are parsed once to VARIANT. A *scalar* lookup returns the text of a string,
 number or boolean and NULL for an object, an array, JSON null or a missing key. A
 *fragment* lookup returns the JSON text of an object or array and NULL otherwise.
+
+VARIANT would respell some numbers: 1.50 as 1.5, 1e3 as 1000.0. So the parse keeps them as
+marked strings and every lookup here takes the mark off again. Read values through these
+functions, and whole VARIANT values through ``json_text``.
 """
 
 from __future__ import annotations
@@ -18,6 +22,32 @@ _CONTAINER_START = r"^\s*[\[{]"
 # Standard JSON only, with strings of any length (the default ends at 20 million characters).
 _OPTIONS = {"maxStringLen": str(2**31 - 1), "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
+# A noncharacter, which Unicode sets aside for marks that never leave a program.
+NUMBER_MARK = "\ufdd0"
+
+# A number that VARIANT would respell: with a fraction, an exponent or over 18 digits.
+_RESPELLED = r"-?(?:[0-9]+[.eE]|[0-9]{19})"
+_HAS_RESPELLED = rf'(?:^|"\s*:|[\[,])\s*{_RESPELLED}'
+# Group 1 runs over strings, short integers and all else up to the next such number, group 2.
+# Possessive repeats keep the match linear and off the stack for texts of any length.
+_UP_TO_RESPELLED = (
+    r'(?s)\G((?:[^"0-9-]++|"(?:[^"\\]++|\\.)*+"|-?[0-9]{1,18}+(?![0-9.eE]))*+)'
+    r"(-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][+-]?[0-9]++)?+)(?![0-9.eE+-])"
+)
+
+
+def _mark_numbers(text: Column) -> Column:
+    """``text`` with every number that VARIANT would respell as a marked string."""
+    marked = F.regexp_replace(text, _UP_TO_RESPELLED, f'$1"{NUMBER_MARK}$2"')
+    return F.when(text.rlike(_HAS_RESPELLED), marked).otherwise(text)
+
+
+def json_text(v: Column) -> Column:
+    """JSON text of a parsed value, with its numbers as they were sent."""
+    text = F.to_json(v)
+    plain = F.regexp_replace(text, f'"{NUMBER_MARK}([-+.0-9eE]+)"', "$1")
+    return F.when(text.contains(NUMBER_MARK), plain).otherwise(text)
+
 
 def _whole_document(text: Column, kind: str, is_end, value) -> Column:
     """``value`` of the one JSON document that ``text`` consists of, read as ``kind``.
@@ -27,7 +57,7 @@ def _whole_document(text: Column, kind: str, is_end, value) -> Column:
     keeps the end mark from being the second one. The one-element array around the parse
     lets both checks share it.
     """
-    read = F.from_json(F.concat(F.lit("["), text, F.lit(',{"end":true}]')), f"array<{kind}>", _OPTIONS)
+    read = F.from_json(F.concat(F.lit("["), _mark_numbers(text), F.lit(',{"end":true}]')), f"array<{kind}>", _OPTIONS)
 
     def checked(a: Column) -> Column:
         return F.when((F.size(a) == 2) & is_end(F.get(a, F.lit(1))), value(F.get(a, F.lit(0))))
@@ -67,20 +97,13 @@ def _node(v: Column, path: str) -> Column:
 
 
 def json_scalar(v: Column, path: str) -> Column:
-    """Text of the scalar at ``path`` of VARIANT ``v``; NULL for containers and null."""
+    """Text of the scalar at ``path`` of VARIANT ``v``, a number as it was sent; NULL for
+    containers and null."""
     node = _node(v, path)
     # Type names of containers are OBJECT<...> and ARRAY<...>; no scalar type starts so.
     kind = F.substring(F.schema_of_variant(node), 1, 1)
-    return F.when(~kind.isin("O", "A"), F.try_variant_get(node, "$", "string"))
-
-
-def json_number_text(v: Column, path: str) -> Column:
-    """``json_scalar`` for a number that must be whole: 12.0 stays apart from 12.
-
-    VARIANT keeps an integer as BIGINT and 12.0 as a decimal without a fraction."""
-    text = json_scalar(v, path)
-    is_decimal = F.schema_of_variant(_node(v, path)).startswith("DECIMAL")
-    return F.when(is_decimal & ~text.contains("."), F.concat(text, F.lit(".0"))).otherwise(text)
+    text = F.ltrim(F.try_variant_get(node, "$", "string"), F.lit(NUMBER_MARK))
+    return F.when(~kind.isin("O", "A"), text)
 
 
 def first_scalar(v: Column, paths: Iterable[str]) -> Column:
@@ -90,7 +113,7 @@ def first_scalar(v: Column, paths: Iterable[str]) -> Column:
 
 def json_fragment(v: Column, path: str) -> Column:
     """JSON text of the object or array at ``path``; NULL for scalars, null or absent."""
-    text = F.to_json(_node(v, path))
+    text = json_text(_node(v, path))
     return F.when(F.substring(text, 1, 1).isin("{", "["), text)
 
 

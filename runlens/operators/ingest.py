@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from runlens.functions.cache import per_context
-from runlens.functions.json import json_number_text, json_scalar, parse_json, parse_records, strict_integer
+from runlens.functions.json import json_scalar, json_text, parse_json, parse_records, strict_integer
 from runlens.functions.time import read_utc_millis
 from runlens.operators.keys import with_dense_ids
 
@@ -32,8 +32,7 @@ def record_field(rec: Column, key: str) -> Column:
 
 def record_integer(rec: Column, key: str) -> Column:
     """``record_field`` as a whole number; NULL for one sent with a fraction, even .0."""
-    spellings = [json_number_text(rec, f"$.{k}") for k in (key, _pascal(key))]
-    return strict_integer(F.coalesce(*spellings), "bigint")
+    return strict_integer(record_field(rec, key), "bigint")
 
 
 def decode_envelopes(lines: DataFrame, as_text: bool = True) -> DataFrame:
@@ -46,7 +45,7 @@ def decode_envelopes(lines: DataFrame, as_text: bool = True) -> DataFrame:
     arr = parse_records(F.col("value"))
     out = lines.withColumn("_records", arr).where(F.col("_records").isNotNull())
     out = out.withColumn("n_records", F.size("_records").cast("int"))
-    records = F.transform("_records", lambda x: F.to_json(x)) if as_text else F.col("_records")
+    records = F.transform("_records", json_text) if as_text else F.col("_records")
     return out.withColumn("records", records).drop("_records", "value")
 
 
@@ -95,7 +94,7 @@ def project_record(rec: Column) -> list[Column]:
         record_field(rec, "level").alias("level"),
         record_field(rec, "status").alias("status"),
         record_integer(rec, "durationMs").alias("duration_ms"),
-        F.to_json(rec).alias("payload_json"),
+        json_text(rec).alias("payload_json"),
     ]
 
 

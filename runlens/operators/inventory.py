@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from runlens.functions.json import parsed_column
+from runlens.functions.json import NUMBER_MARK, parsed_column
 from runlens.functions.text import fold
 from runlens.operators.normalize import unwrapped_payload
 
@@ -50,7 +50,8 @@ def _type_and_path(node: Column) -> Column:
     v = node["v"]
     # A BIGINT and a BOOLEAN begin alike.
     name = F.schema_of_variant(v)
-    scalar = F.when(name.startswith("BI"), F.lit("number"))
+    marked = F.try_variant_get(v, "$", "string").startswith(NUMBER_MARK)
+    scalar = F.when(name.startswith("BI") | marked, F.lit("number"))
     for letter, kind in _SCALARS.items():
         scalar = scalar.when(name.startswith(letter), F.lit(kind))
     kind = (

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from runlens import schemas
+from runlens.functions.json import json_text
 from runlens.operators import ingest as ops
 from runlens.operators import ordering, quality
 from runlens.operators.keys import with_dense_ids
@@ -151,7 +152,7 @@ def flatten_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per record of every envelope, with its position."""
     common.start(spark)
     recs = ops.records_from_messages(common.messages(spark, data_dir))
-    return recs.select(*ORDER, F.to_json("record").alias("record"))
+    return recs.select(*ORDER, json_text(F.col("record")).alias("record"))
 
 
 def derive_source(spark: SparkSession, data_dir: str) -> DataFrame:

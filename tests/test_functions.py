@@ -1,10 +1,11 @@
 """Column expressions: JSON lookups, time readings, second counts, strict integers."""
 
 import datetime as dt
+import hashlib
 
 from pyspark.sql import functions as F
 
-from runlens.functions.json import container_text, json_fragment, json_number_text, json_scalar, parse_json, strict_integer
+from runlens.functions.json import container_text, json_fragment, json_scalar, json_text, parse_json, strict_integer
 from runlens.functions.time import read_utc_millis, read_wall_time, whole_seconds_between
 
 
@@ -45,11 +46,33 @@ def test_parse_json_takes_one_whole_document(spark):
 
 
 def test_numbers_sent_with_a_fraction_are_not_whole(spark):
-    whole = strict_integer(json_number_text(parse_json(F.col("x")), "$.n"), "bigint")
+    whole = strict_integer(json_scalar(parse_json(F.col("x")), "$.n"), "bigint")
     for sent, want in {"12": 12, '"12"': 12, "12.0": None, "1.5": None, "1e3": None, "null": None}.items():
         assert _one(spark, whole, f'{{"n":{sent}}}') == want, sent
 
 
+def test_numbers_come_back_as_sent(spark):
+    sent = ["1.50", "1e3", "-2.5E-07", "0.10", "12", "-7", "123456789012345678901234567890",
+            "3.14159265358979323846264338327950288419716939937510", "1" * 60]
+    # A string before the number holds what looks like numbers, escapes and quotes.
+    docs = [(n, f'{{"s":"a\\\\\\" 1.50, [2.50","n":{n},"o":{{"x":[{n},"1.50",{n}]}}}}') for n in sent]
+    v = parse_json(F.col("doc"))
+    rows = spark.createDataFrame(docs, "n string, doc string").select(
+        "n", json_scalar(v, "$.n"), json_scalar(v, "$.s"), json_fragment(v, "$.o"), json_text(parse_json(F.col("n"))))
+    for n, scalar, text, fragment, alone in rows.collect():
+        assert (scalar, text, alone) == (n, 'a\\" 1.50, [2.50', n)
+        assert fragment == f'{{"x":[{n},"1.50",{n}]}}'
+    # Not numbers in JSON; made up for the test.
+    broken = [(f'{{"n":{n}}}',) for n in ("1.", "01.5", "1.5.5", "1e", "+1.5", ".5", "1.5x")]
+    assert spark.createDataFrame(broken, "doc string").where(v.isNotNull()).count() == 0
+
+
+def test_numbers_in_very_long_texts_come_back_as_sent(spark):
+    doc = '{"s":"' + "ab\\n" * 500_000 + '","n":[' + "1.50," * 200_000 + "2.50]}"
+    n = json_fragment(parse_json(F.col("x")), "$.n")
+    assert _one(spark, F.sha2(n, 256), doc) == hashlib.sha256(doc[doc.index("[1.50"):-1].encode()).hexdigest()
+
+
 def test_read_wall_time_cases(spark):
     cases = {
         "2026-03-05T17:15:33.0807360Z": dt.datetime(2026, 3, 5, 17, 15, 33, 80736),
