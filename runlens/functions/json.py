@@ -49,6 +49,38 @@ def json_text(v: Column) -> Column:
     return F.when(text.contains(NUMBER_MARK), plain).otherwise(text)
 
 
+def _exact_value(number: Column) -> Column:
+    """One spelling for every way to write a number: 1.50 and 15e-1 are 15e-1, 1e3 is 1000."""
+    def part(group: int) -> Column:
+        return F.regexp_extract(number, r"^(-?)([0-9]+)\.?([0-9]*)(?:[eE]([-+]?[0-9]+))?$", group)
+
+    digits = F.ltrim(F.concat(part(2), part(3)), F.lit("0"))
+    kept = F.rtrim(digits, F.lit("0"))
+    power = F.coalesce(part(4).try_cast("decimal(38,0)"), F.lit(0)) - F.length(part(3)) + F.length(digits) - F.length(kept)
+    # VARIANT writes whole numbers of up to 18 digits itself, without an exponent.
+    short = (power >= 0) & (power + F.length(kept) <= 18)
+    return (
+        F.when(kept == "", F.lit("0"))
+        .when(short, F.concat(part(1), F.rpad(kept, F.length(kept) + power.cast("int"), F.lit("0"))))
+        .otherwise(F.concat(part(1), kept, F.lit("e"), power.cast("string")))
+    )
+
+
+def canonical_json(v: Column) -> Column:
+    """One text for all JSON texts that are equal as JSON, given the parse of any of them.
+
+    Members come in the order of their names, strings in one form of escapes, and numbers by
+    their exact value. Case, array order and null members tell texts apart.
+    """
+    parts = F.split(F.to_json(v), f'"{NUMBER_MARK}')
+
+    def spelled(part: Column, i: Column) -> Column:
+        rest = F.substring(part, F.instr(part, '"') + 1, F.length(part))
+        return F.when(i == 0, part).otherwise(F.concat(_exact_value(F.substring_index(part, '"', 1)), rest))
+
+    return F.array_join(F.transform(parts, spelled), "")
+
+
 def _whole_document(text: Column, kind: str, is_end, value) -> Column:
     """``value`` of the one JSON document that ``text`` consists of, read as ``kind``.
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from runlens import schemas
 from runlens.functions.json import json_text
 from runlens.operators import ingest as ops
-from runlens.operators import ordering, quality
+from runlens.operators import ordering, quality, recovery
 from runlens.operators.keys import with_dense_ids
 from runlens.plans import common
 from runlens.plans.reference_sql import scalar
@@ -268,6 +268,25 @@ def export_workspace_logs(spark: SparkSession, data_dir: str,
     return forwarded.select("item_id", "table_name", "record_json")
 
 
+def restore_landing(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Land the exported log records that the landing table lacks, after an outage of the stream;
+    returns them.
+
+    They are appended under new ids as a batch in ``out``, which holds what was restored before
+    and counts as part of the landing table: another run over it finds nothing more to land.
+    """
+    common.start(spark)
+    root = out or work_dir(spark, "restored")
+    restored = tables.read_landing(spark, root)
+    landed = common.raw(spark, data_dir).unionByName(restored.select(schemas.LANDING_COLUMNS))
+    last_id, last_batch = landed.agg(F.max("id")).first()[0], restored.agg(F.max("batch_id")).first()[0]
+    missing = recovery.missing_records(export.export_tables(common.workspace_logs(spark, data_dir)), landed)
+    rows = with_dense_ids(missing, ["item_id"], "id", (last_id or 0) + 1).withColumn(
+        "ingest_utc", F.date_trunc("millisecond", F.current_timestamp()).cast("timestamp_ntz"))
+    tables.append_raw(rows, root, 0 if last_batch is None else last_batch + 1)
+    return rows.select("item_id", *[c for c in schemas.LANDING_COLUMNS if c not in ("id", "ingest_utc")])
+
+
 def archive_fan_out(spark: SparkSession, data_dir: str) -> DataFrame:
     """Deliver every decoded record to the archive and to the hot-path landing, then
     count what each sink holds per category as sent. The records are decoded once, for both."""
