@@ -35,6 +35,8 @@ LABELS = frozenset(
     "footer menu nav navbar navigation newsletter notice popup promo related replies respond share sharing sidebar "
     "social sponsor sponsored subscribe toolbar widget".split()
 )
+# Of these, labels that never name a wrapper around the page: what readers wrote, and other articles.
+NEVER_WRAPPERS = frozenset("comment comments disqus related replies respond".split())
 # Words that may stand beside a label in a name such as site-footer. A name with any other word,
 # such as has-sidebar or no-comments, tells how a page is laid out.
 BESIDE_LABELS = frozenset(
@@ -52,21 +54,23 @@ INLINE = frozenset(
 ENDED_BY_NEXT = {"p": "p", "li": "li", "dt": "dt dd", "dd": "dt dd", "tr": "tr", "td": "td th", "th": "td th", "option": "option"}
 
 
-def _labelled(attributes: str) -> bool:
-    """Whether a whole class name, id or role is that of something beside the article."""
+def _labels(attributes: str) -> set[str]:
+    """Labels of something beside the article, from each class name, id or role that is one as a whole."""
+    found = set()
     for a, b, c in _LABEL.findall(attributes):
         for name in (a or b or c).lower().split():
             words = set(_WORD.findall(name))
-            if words & LABELS and words <= LABELS | BESIDE_LABELS:
-                return True
-    return False
+            if words <= LABELS | BESIDE_LABELS:
+                found |= words & LABELS
+    return found
 
 
 def page_lines(html: str) -> list[tuple[str, int, int, bool]]:
     """(text, characters outside links, section, in an article element) of each block.
 
     Forms and labelled elements are left out, unless they turn out to hold an article element
-    or most of the page's text: then they are wrappers around the page."""
+    or most of the page's text: then they are wrappers around the page. Reader comments and
+    related articles are left out in any case, however long and whatever they hold."""
     lines: list[tuple[str, int, int, bool, int]] = []
     # name, section, article, left out, link, innermost doubtful element
     open_tags: list[tuple[str, int, bool, bool, bool, int]] = [("", 0, False, False, False, 0)]
@@ -132,14 +136,14 @@ def page_lines(html: str) -> list[tuple[str, int, int, bool]]:
         if name in SECTIONS and not article:
             sections += 1
             section = sections
-        out = out or name in NOT_ARTICLE or (name == "header" and not article)
-        labelled = bool(tag[3]) and _labelled(tag[3])
+        labelled = _labels(tag[3]) if tag[3] and name not in ("body", "html") else set()
+        out = out or name in NOT_ARTICLE or (name == "header" and not article) or bool(labelled & NEVER_WRAPPERS)
         if name in ARTICLES:
             holder = doubt if not (article or out or labelled) else 0
             while not wraps[holder]:
                 wraps[holder] = True
                 holder = around[holder]
-        elif not out and (name == "form" or (labelled and name not in ("body", "html"))):
+        elif not out and (name == "form" or labelled):
             around.append(doubt)
             wraps.append(False)
             doubt = len(around) - 1

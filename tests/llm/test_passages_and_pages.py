@@ -88,6 +88,17 @@ def test_wrappers_around_the_page_are_not_left_out():
             assert pages.main_text(page) == "\n\n".join([STORY] * 4)
 
 
+def test_comments_and_related_articles_are_left_out_wherever_they_stand():
+    # Made-up comments and cards for the test, longer than the article itself.
+    comment = f"<li><article class='comment-body'><p>{STORY} I agree.</p></article></li>"
+    comments = f"<ol class='comment-list'>{comment * 5}</ol>"
+    cards = f"<div class='related-posts'>{'<article><h3>Another story</h3><p>Read on.</p></article>' * 4}</div>"
+    for page in (f"<article><p>{STORY}</p><section id='comments'>{comments}</section></article>{cards}",
+                 f"<main><article><p>{STORY}</p></article>{cards}{comments}</main>",
+                 f"<div class='post'><p>{STORY}</p></div>{comments}"):
+        assert pages.main_text(f"<html><body class='comments'>{page}</body></html>") == STORY
+
+
 def test_text_of_a_page_without_article_runs_from_surge_to_dive():
     links = "<ul>" + '<li><a href="/">Another page</a></li>' * 5 + "</ul>"
     page = f"""<body><div>{links}</div><div><h1><a href="/1">Title</a></h1><p>By A. B.</p><p>{STORY}</p></div>
