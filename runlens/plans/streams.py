@@ -15,7 +15,7 @@ from runlens.plans import common
 from runlens.session import work_dir
 from runlens.sources import star_tables, tables
 from runlens.streaming import common as sc
-from runlens.streaming import events, ingest, ordering, star
+from runlens.streaming import alerts, events, ingest, ordering, star
 
 
 def ingest_messages_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -69,6 +69,16 @@ def stream_measures_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(f"{root}/daily")
 
 
+def stream_stuck_runs(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Pipeline runs without a final status six hours after their first event landed, kept under
+    ``out`` while the landing table streams in."""
+    common.start(spark)
+    root = out or work_dir(spark, "stream_stuck")
+    source = sc.raw_stream(spark, tables.table_path(data_dir, "raw_diagnostics"))
+    alerts.start_stuck_runs(spark, source, root, f"{root}/_checkpoint").awaitTermination()
+    return alerts.read_alerts(spark, root)
+
+
 def stream_star_load(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """The broker messages loaded continuously into landing, dimension and fact tables under
     ``out``; returns the fact with the texts of its members."""
