@@ -22,6 +22,9 @@ _CONTAINER_START = r"^\s*[\[{]"
 # Standard JSON only, with strings of any length (the default ends at 20 million characters).
 _OPTIONS = {"maxStringLen": str(2**31 - 1), "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
+# Follows a document, to tell that nothing else does.
+_END_MARK = '{"end":true}'
+
 # A noncharacter, which Unicode sets aside for marks that never leave a program.
 NUMBER_MARK = "\ufdd0"
 
@@ -89,7 +92,7 @@ def _whole_document(text: Column, kind: str, is_end, value) -> Column:
     keeps the end mark from being the second one. The one-element array around the parse
     lets both checks share it.
     """
-    read = F.from_json(F.concat(F.lit("["), _mark_numbers(text), F.lit(',{"end":true}]')), f"array<{kind}>", _OPTIONS)
+    read = F.from_json(F.concat(F.lit("["), _mark_numbers(text), F.lit(f",{_END_MARK}]")), f"array<{kind}>", _OPTIONS)
 
     def checked(a: Column) -> Column:
         return F.when((F.size(a) == 2) & is_end(F.get(a, F.lit(1))), value(F.get(a, F.lit(0))))
@@ -103,6 +106,14 @@ def parse_json(col: Column | str) -> Column:
     return _whole_document(c, "variant", lambda e: F.try_variant_get(e, "$.end", "boolean"), lambda v: v)
 
 
+def string_value(text: Column) -> Column:
+    """The text that a JSON string literal stands for, of any length; NULL for a malformed one.
+
+    The literal is read as a string, not as VARIANT, whose size is limited.
+    """
+    return _whole_document(text, "string", lambda e: e == _END_MARK, lambda v: v)
+
+
 def parse_records(line: Column) -> Column:
     """The ``records`` array of a JSON object as VARIANT elements; NULL without one.
 

@@ -20,6 +20,7 @@ from runlens.functions.json import (
     parse_json,
     parsed_column,
     strict_integer,
+    string_value,
 )
 from runlens.functions.cache import per_context
 from runlens.functions.text import fold
@@ -65,8 +66,7 @@ def filter_category(raw: DataFrame, name: str = ACTIVITY, col: str = "category")
 def unwrapped_payload(payload: Column) -> Column:
     """The payload object text: a payload stored as a JSON string (after leading spaces)
     is decoded once, NULL if that string literal is malformed; others pass unchanged."""
-    decoded = F.try_variant_get(parse_json(payload), "$", "string")
-    return F.when(F.ltrim(payload).startswith('"'), decoded).otherwise(payload)
+    return F.when(F.ltrim(payload).startswith('"'), string_value(payload)).otherwise(payload)
 
 
 def unwrap_payload(raw: DataFrame) -> DataFrame:

@@ -19,20 +19,25 @@ PERCENTILE_ACCURACY = 1_000
 def pl_health_report(pipeline_runs: DataFrame) -> DataFrame:
     """Per pipeline (names compared folded, shown in their smallest spelling, NULL names
     in one group): events, failures, success rate and the two averages."""
-    return (
-        pipeline_runs.groupBy(fold("PipelineName").alias("_k"))
-        .agg(
-            F.min("PipelineName").alias("PipelineName"),
-            F.count(F.lit(1)).alias("events"),
-            F.count_if(is_failure_status("Status")).cast("bigint").alias("failures"),
-            F.avg("DurationSecDerived").alias("avg_duration_s"),
-            F.avg("IngestionLatencySec").alias("avg_ingestion_latency_s"),
-        )
-        .select(
-            "PipelineName", "events", "failures",
-            success_rate(F.col("events"), F.col("failures")).alias("success_rate"),
-            "avg_duration_s", "avg_ingestion_latency_s",
-        )
+    seconds = {"duration": "DurationSecDerived", "latency": "IngestionLatencySec"}
+    # By exact name first, so that events are hashed: a smallest text would have them sorted.
+    spellings = pipeline_runs.groupBy("PipelineName").agg(
+        F.count(F.lit(1)).alias("events"),
+        F.count_if(is_failure_status("Status")).alias("failures"),
+        *(F.sum(F.col(c).cast("bigint")).alias(name) for name, c in seconds.items()),
+        *(F.count(c).alias(f"n_{name}") for name, c in seconds.items()),
+    )
+    totals = spellings.groupBy(fold("PipelineName").alias("_k")).agg(
+        F.min("PipelineName").alias("PipelineName"),
+        F.sum("events").alias("events"),
+        F.sum("failures").alias("failures"),
+        *(F.try_divide(F.sum(name), F.sum(f"n_{name}")).alias(f"avg_{name}") for name in seconds),
+    )
+    return totals.select(
+        "PipelineName", "events", "failures",
+        success_rate(F.col("events"), F.col("failures")).alias("success_rate"),
+        F.col("avg_duration").alias("avg_duration_s"),
+        F.col("avg_latency").alias("avg_ingestion_latency_s"),
     )
 
 

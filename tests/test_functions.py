@@ -5,7 +5,15 @@ import hashlib
 
 from pyspark.sql import functions as F
 
-from runlens.functions.json import container_text, json_fragment, json_scalar, json_text, parse_json, strict_integer
+from runlens.functions.json import (
+    container_text,
+    json_fragment,
+    json_scalar,
+    json_text,
+    parse_json,
+    strict_integer,
+    string_value,
+)
 from runlens.functions.time import read_utc_millis, read_wall_time, whole_seconds_between
 
 
@@ -114,3 +122,17 @@ def test_strict_integer(spark):
     assert [_one(spark, f, t) for t in ["12", "-3", "+4", "12.5", "12.0", " 12", "1e3", "99999999999999999999"]] == [
         12, -3, 4, None, None, None, None, None]
     assert _one(spark, strict_integer(F.col("x"), "int"), "3000000000") is None
+
+
+def test_string_value_reads_one_literal(spark):
+    cases = {
+        '"a\\u00e9 1.50"': "aé 1.50",
+        ' "x" ': "x",
+        '""': "",
+        '"{\\"a\\": 1e3}"': '{"a": 1e3}',
+        '"x" y': None,
+        '"x", "y"': None,
+        '"open': None,
+    }
+    df = spark.createDataFrame([(t,) for t in cases], "t string")
+    assert {r.t: r.v for r in df.select("t", string_value(F.col("t")).alias("v")).collect()} == cases

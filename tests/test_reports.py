@@ -124,3 +124,12 @@ def test_late_arrivals_by_hand(spark):
     ev = normalize.events_normalized(landing(spark, rows))
     got = [tuple(r) for r in reports.late_arrivals_by_source(ev).collect()]
     assert got == [("adf", dt.date(2024, 1, 1), 2, 1, 7260)]
+
+
+def test_pipeline_health_by_hand(spark):
+    # Names that differ in case or trailing spaces are one pipeline; made-up events for the test.
+    rows = [("load", "Succeeded", 10, 1), ("Load ", "FAILED ", 20, None), ("LOAD", "error", None, 4), (None, None, None, None)]
+    runs = spark.createDataFrame(rows, "PipelineName string, Status string, DurationSecDerived int, IngestionLatencySec int")
+    got = {tuple(r) for r in reports.pl_health_report(runs).collect()}
+    assert got == {("LOAD", 3, 2, 1 / 3, 15.0, 2.5), (None, 1, 0, 1.0, None, None)}
+    assert reports.pl_health_report(runs.limit(0)).count() == 0
