@@ -4,7 +4,8 @@ Markup is stripped so that every block element becomes a line. Text outside link
 over a sliding window of lines: where the sum surges, running text begins, and where it dives
 to nothing, as in a list of links, it ends. All lines between stay, short paragraphs too. Short
 lines before the first surge or after the last one stay if they share its section of the page.
-Elements that are never part of an article are left out beforehand.
+Elements that are never part of an article are left out beforehand. Where a page marks its
+articles, only their lines are looked at.
 """
 
 from __future__ import annotations
@@ -158,18 +159,24 @@ def page_lines(html: str) -> list[tuple[str, int, int, bool]]:
     return [line[:4] for line in lines if wraps[line[4]] or 2 * held[line[4]] > held[0]]
 
 
-def _running(lines: list[tuple[str, int, int, bool]]) -> Iterator[str]:
+def _window_sums(lines: list[tuple[str, int, int, bool]]) -> list[int]:
+    n = [line[1] for line in lines]
+    return [sum(n[i : i + WINDOW]) for i in range(len(n))]
+
+
+def _running(lines: list[tuple[str, int, int, bool]], surge: int = SURGE) -> Iterator[str]:
     """The lines from each surge of running text to the dive that ends it."""
     n = [line[1] for line in lines]
     sections = [line[2] for line in lines]
-    sums = [sum(n[i : i + WINDOW]) for i in range(len(n))]
-    part = list(accumulate(s == 0 for s in sums))  # a dive begins a new part
-    surging = (i for i, s in enumerate(sums) if s >= SURGE and n[i])
+    sums = _window_sums(lines)
+    last_window = max(0, len(n) - WINDOW)  # the shorter ones after it make no dive of their own
+    part = list(accumulate(sums[min(i, last_window)] == 0 for i in range(len(n))))  # a dive begins a new part
+    surging = (i for i, s in enumerate(sums) if s >= surge and n[i])
     for here, surges in groupby(surging, part.__getitem__):
         first, *more = surges
         last = more[-1] if more else first
         length = n[last]
-        while length < SURGE:
+        while length < surge:
             last += 1
             length += n[last]
         while first and part[first - 1] == here and sections[first - 1] == sections[first]:
@@ -184,10 +191,14 @@ def _running(lines: list[tuple[str, int, int, bool]]) -> Iterator[str]:
 def main_text(html: str | None) -> str:
     """The article of a page: its blocks in page order, joined by an empty line.
 
-    Where a page marks its articles, they are kept whole, however short their blocks are."""
+    On a page of short blocks, the longest ones count as running text. Lists of links go, also in
+    a marked article, as do short articles beside a long one. An article of links alone stays."""
     lines = page_lines(html or "")
-    marked = [line[0] for line in lines if line[3]]
-    return "\n\n".join(marked or _running(lines))
+    marked = [line for line in lines if line[3]]
+    highest = max(_window_sums(marked or lines), default=0)
+    if not highest:
+        return "\n\n".join(line[0] for line in marked)
+    return "\n\n".join(_running(marked or lines, min(SURGE, highest)))
 
 
 def extract_text(html: Column | str) -> Column:

@@ -108,6 +108,21 @@ def test_text_of_a_page_without_article_runs_from_surge_to_dive():
     assert pages.main_text(page).split("\n\n") == ["Title", "By A. B.", STORY, *between, STORY, "The end."]
 
 
+def test_lists_of_links_and_short_articles_beside_a_long_one_go():
+    # Made-up teasers for the test.
+    links = "<ul>" + '<li><a href="/">Another page</a></li>' * 4 + "</ul>"
+    teasers = "<article><h3>Boats</h3><p>Read on.</p></article>" * 3
+    article = f"<article><h1>River</h1><p>{STORY}</p>{links}<p>More.</p><p>{STORY}</p><p><a href='/2'>Source</a></p></article>"
+    assert pages.main_text(f"<body>{article}{teasers}</body>").split("\n\n") == ["River", STORY, "More.", STORY, "Source"]
+
+
+def test_short_texts_are_kept():
+    links = "<ul>" + '<li><a href="/">Another page</a></li>' * 4 + "</ul>"
+    assert pages.main_text(f"<body><div>{links}</div><div><h1>Closed</h1><p>Back on Monday.</p></div></body>") == "Closed\n\nBack on Monday."
+    assert pages.main_text("<article><a href='/'>All of it</a></article>") == "All of it"
+    assert pages.main_text(f"<body>{links}</body>") == ""
+
+
 def test_odd_pages(spark):
     html = [None, "", "<", "<p", "<!-- open", "</p></div>", "<div " * 2000, "<p>" + STORY * 20, "<b>" * 3000 + "x", "plain " * 100]
     rows = spark.createDataFrame([(h,) for h in html], "html string")
