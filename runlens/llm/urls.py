@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 ALLOW, BLOCK = "allow", "block"
 GRAMS = (3, 4, 5)
 FEATURES = 1 << 16
+SURE = 0.6  # probability from which a site is blocked: a good page lost costs more than a bad one kept
 
 # Parts of names of sites that a training corpus should leave out, and of ordinary ones.
 UNWANTED = (
@@ -27,7 +28,7 @@ ORDINARY = (
     "news blog library university school museum science history travel cooking recipes garden "
     "music books weather health-advice football chess maps photos forum wiki docs support city "
     "council theatre archive research journal magazine radio shop bakery hotel railway nature art "
-    "the-times morning-post bright-river stone-bridge north-hill thomas other-things heather tension"
+    "the-times morning-post bright-river stone-bridge north-hill"
 ).split()
 
 
@@ -85,7 +86,7 @@ def labelled_urls(spark: SparkSession) -> DataFrame:
 
 def fit_urls(labelled: DataFrame) -> LogisticRegressionModel:
     """Train on a small table (url, label: 1 for unwanted)."""
-    model = LogisticRegression(featuresCol="_features", regParam=0.01, maxIter=50)
+    model = LogisticRegression(featuresCol="_features", regParam=0.01, maxIter=50, threshold=SURE)
     return model.fit(_features(labelled.where("url is not null and label is not null")))
 
 
